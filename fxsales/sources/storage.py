@@ -99,3 +99,19 @@ def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder.rstrip('/')}/{name}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Create the ``_SUCCESS`` marker that makes a version folder visible to readers."""
+    fs, jpath = _hadoop_fs(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    fs.create(jpath, True).close()
+
+
+def next_version_path(spark: SparkSession, root: str) -> str:
+    versions = list_versions(spark, root)
+    return version_path(root, (versions[-1] + 1) if versions else 1)
+
+
+def current_version_path(spark: SparkSession, root: str) -> str | None:
+    versions = list_versions(spark, root)
+    return version_path(root, versions[-1]) if versions else None
