@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code to executors with the UDF, so they need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +27,6 @@ def normalize_name(text):
     return re.sub(r"\s+", " ", folded).strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     return names.map(lambda s: normalize_name(s) if isinstance(s, str) else None)
