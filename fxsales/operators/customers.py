@@ -30,10 +30,9 @@ def rfm(totals: DataFrame, reference_day: int = RFM_REFERENCE_DAY) -> DataFrame:
         F.count("*").alias("frequency"),
         F.sum("revenue").alias("monetary"))
     c = F.col("customerNumber").asc()
-    per = global_row_number(per, [F.col("recency_days").desc(), c], "_r_rank")
+    per = global_row_number(per, [F.col("recency_days").desc(), c], "_r_rank", total_name="_n")
     per = global_row_number(per, [F.col("frequency").asc(), c], "_f_rank")
     per = global_row_number(per, [F.col("monetary").asc(), c], "_m_rank")
-    per = per.withColumn("_n", F.lit(per.count()))
     return per.select("customerNumber", "recency_days", "frequency", "monetary",
                       _quintile("_r_rank", "_n").alias("r_score"), _quintile("_f_rank", "_n").alias("f_score"),
                       _quintile("_m_rank", "_n").alias("m_score"))

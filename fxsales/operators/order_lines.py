@@ -8,7 +8,7 @@ Choosing a maximum makes merging order-independent and idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxsales.functions.columns import KNOWN_STATUSES, line_revenue
@@ -23,11 +23,13 @@ LINE_KEY = ["orderNumber", "orderLineNumber"]
 def current_lines(lines: DataFrame) -> DataFrame:
     """One row per line key: the version with the latest landed_at, then source_file.
 
-    ``max_by`` is a partial aggregate, so repeated and hot keys are combined
-    on the map side before the shuffle.
+    Planned as a top-1 per key: Spark keeps only the best row per key in each
+    input partition before the shuffle (a partial window group limit), so
+    repeated and hot keys are reduced on the map side, and columns that later
+    steps do not use are never read.
     """
-    pick = F.max_by(F.struct(*ORDER_LINE_COLUMNS), F.struct("landed_at", "source_file"))
-    return lines.groupBy(*LINE_KEY).agg(pick.alias("r")).select("r.*")
+    w = Window.partitionBy(*LINE_KEY).orderBy(F.col("landed_at").desc(), F.col("source_file").desc())
+    return lines.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
 def merge_current(stored: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -22,16 +22,23 @@ def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataF
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
-                      partitions: int | None = None) -> DataFrame:
-    """Add the 1-based position of each row in the total ``order`` (which must break all ties)."""
+                      partitions: int | None = None, total_name: str | None = None) -> DataFrame:
+    """Add the 1-based position of each row in the total ``order`` (which must break all ties).
+
+    With ``total_name``, also add the total number of rows.
+    """
     ranged = _ranged(df, order, partitions)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(_PART).orderBy(*order)))
     sizes = ranged.groupBy(_PART).agg(F.count("*").alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    everything = Window.partitionBy()
     # One row per range partition: bounded by the partition count.
-    out = local.join(F.broadcast(offsets), _PART)
-    return out.withColumn(name, F.col("_local") + F.col("_offset")).drop(_PART, "_local", "_offset")
+    offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                           F.sum("_n").over(everything).alias("_total"))
+    out = local.join(F.broadcast(offsets), _PART).withColumn(name, F.col("_local") + F.col("_offset"))
+    if total_name:
+        out = out.withColumn(total_name, F.col("_total"))
+    return out.drop(_PART, "_local", "_offset", "_total")
 
 
 def running_sum_by_key(df: DataFrame, key: str, order: list[str], value: str,
