@@ -6,6 +6,11 @@ one key holds a large share of the rows. These helpers range-partition the
 rows on the full ordering instead, compute positions and sums locally in each
 range partition, and add per-partition offsets, which are small tables (one
 row per partition, or per key and partition).
+
+Range bounds come from sampling, and two reads of a range shuffle may sample
+differently, so the rows are written once with their range partition id to
+the session's shared folder; local positions and offsets are both computed
+from that one assignment.
 """
 
 from __future__ import annotations
@@ -13,12 +18,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxsales.sources import storage
+
 _PART = "_range_part"
 
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    return storage.materialize(ranged, storage.new_run_folder(spark, "ranges"), "rows")
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
