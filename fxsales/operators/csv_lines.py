@@ -135,7 +135,8 @@ def files_as_lines(files: DataFrame) -> DataFrame:
     one row per file, and a file is never split across tasks, so its line
     numbers are exact.
     """
-    exploded = files.select("file_name", F.posexplode(F.split(F.col("content"), "\n", -1)).alias("i", "line"))
-    trailing = F.col("line") == ""
-    return exploded.where(~trailing | (F.col("i") > 0)).select(
-        "file_name", (F.col("i") + 1).cast("int").alias("line_no"), "line")
+    parts = F.split(F.col("content"), "\n", -1)
+    # The text after the final newline is not a line of its own.
+    body = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    exploded = files.select("file_name", F.posexplode(body).alias("i", "line"))
+    return exploded.select("file_name", (F.col("i") + 1).cast("int").alias("line_no"), "line")

@@ -28,7 +28,8 @@ def ancestor_pairs(employees: DataFrame, work_folder: str, max_depth: int | None
     ids = employees.select("employeeNumber").distinct()
     edges = (employees.select("employeeNumber", F.col("reportsTo").alias("ancestor"))
              .where(F.col("ancestor").isNotNull())
-             .join(ids.select(F.col("employeeNumber").alias("ancestor")), "ancestor", "left_semi"))
+             .join(ids.select(F.col("employeeNumber").alias("ancestor")), "ancestor", "left_semi")
+             .select("employeeNumber", "ancestor"))
     edges = storage.materialize(edges, work_folder, "edges")
     frontier = edges
     pairs = edges

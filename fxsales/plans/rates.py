@@ -183,5 +183,12 @@ def rates_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     return rh.missing_days(_usd(spark, folder))
 
 
+def rates_stream_hourly_mean_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly USD statistics of the rate stream, computed as one batch over the whole table."""
+    from fxsales.streaming.rates import hourly_stats
+    return hourly_stats(tables.rate_payloads(spark, folder)).select(
+        "currency", "window_start", "n", "mean_rate", "min_rate", "max_rate")
+
+
 def rates_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return rh.outliers(_usd(spark, folder))
