@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
@@ -65,8 +65,18 @@ def status_vocabulary(kept: DataFrame) -> DataFrame:
 
 
 def fit_indexer(kept: DataFrame, handle_invalid: str = "error") -> StringIndexerModel:
-    return StringIndexer(inputCol="status", outputCol="status_index", stringOrderType="frequencyDesc",
-                         handleInvalid=handle_invalid).fit(kept)
+    """The status ``StringIndexerModel``: labels by row count descending, ties in code-point order.
+
+    The counts come from one hash aggregation; only the vocabulary (one label
+    per distinct status) reaches the driver. The model is the one
+    ``StringIndexer(stringOrderType="frequencyDesc")`` fits.
+    """
+    if kept.where(F.col("status").isNull()).limit(1).count() > 0 and handle_invalid == "error":
+        raise ValueError("status is null in a training row")
+    counts = kept.groupBy("status").agg(F.count("*").alias("n")).where(F.col("status").isNotNull())
+    labels = [r.status for r in counts.orderBy(F.col("n").desc(), F.col("status").asc()).collect()]
+    return StringIndexerModel.from_labels(labels, inputCol="status", outputCol="status_index",
+                                          handleInvalid=handle_invalid)
 
 
 def assembler(features: list[str] | None = None) -> VectorAssembler:
@@ -111,7 +121,11 @@ def fit_sales_model(kept: DataFrame) -> FittedModel:
     """Fit indexer (all kept rows), assembler and regression (training rows) as one pipeline."""
     indexer = fit_indexer(kept)
     asm = assembler()
-    train = training_rows(with_bucket(with_total(kept)))
+    if LABEL not in kept.columns:
+        kept = with_total(kept)
+    if "bucket" not in kept.columns:
+        kept = with_bucket(kept)
+    train = training_rows(kept)
     reg = fit_regression(asm.transform(indexer.transform(train)))
     return FittedModel(PipelineModel(stages=[indexer, asm, reg]))
 

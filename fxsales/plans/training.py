@@ -35,7 +35,9 @@ def train_sales_model(lines: DataFrame, model_path: str) -> TrainingResult:
     """
     schema = [(f.name, f.dataType.simpleString()) for f in lines.schema.fields]
     log.info("input schema: %s", schema)
-    kept = reg.with_bucket(reg.with_total(reg.kept_rows(lines))).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = (reg.with_bucket(reg.with_total(reg.kept_rows(lines)))
+            .select("status", "quantityOrdered", "priceEach", "total_sales", "bucket")
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         model = reg.fit_sales_model(kept)
         reg.save_model(model, model_path)
