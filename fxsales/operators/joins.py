@@ -12,9 +12,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded.
-    Larger inputs are returned unchanged and joined by shuffle, where adaptive
-    execution can still split skewed partitions.
+    Meant for stored dimension tables: the check reads at most
+    ``max_rows + 1`` rows, so its cost is bounded. Larger inputs are returned
+    unchanged and joined by shuffle, where adaptive execution can still split
+    skewed partitions. Derived tables are not checked this way (that would
+    compute them twice); adaptive execution broadcasts them when their
+    measured size is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -190,8 +190,8 @@ def rates_in_force(order_days: DataFrame, closes: DataFrame, currencies: list[st
 def sales_in_currency(totals: DataFrame, calendar: DataFrame, closes: DataFrame,
                       currencies: list[str] | None = None) -> DataFrame:
     orders = totals.join(_calendar(calendar, F.col("fullDate").alias("orderDate"), "year", "month"), "orderDateId")
-    rates = broadcast_if_small(rates_in_force(orders, closes, currencies))
-    converted = orders.join(rates, "orderDate")
+    # One row per (order day, currency): adaptive execution broadcasts it from its measured size.
+    converted = orders.join(rates_in_force(orders, closes, currencies), "orderDate")
     return converted.groupBy("year", "month", "currency").agg(
         F.count("*").alias("n_orders"), F.sum("revenue").alias("revenue_usd"),
         F.sum(F.col("revenue") * F.col("rate")).alias("revenue"))

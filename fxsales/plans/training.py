@@ -70,7 +70,8 @@ def _kept(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vocab(kept: DataFrame) -> DataFrame:
-    return broadcast_if_small(reg.status_vocabulary(kept).select("status", "status_index"), 100_000)
+    # One row per distinct status: adaptive execution broadcasts it from its measured size.
+    return reg.status_vocabulary(kept).select("status", "status_index")
 
 
 def _indexed(spark: SparkSession, folder: str) -> DataFrame:
