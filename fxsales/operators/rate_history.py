@@ -31,14 +31,14 @@ def history_candidates(rate_rows: DataFrame) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
-    """Keep, per history key, the row of the latest received payload.
+    """Keep, per history key, the row of the latest received payload (ties to the greatest id).
 
-    A partial (map-side) ``max_by`` aggregation: a hot key is combined before
-    the shuffle, so no task receives all of its rows.
+    Planned as a top-1 per key, which Spark reduces in each input partition
+    before the shuffle, so no task receives all rows of a hot key.
     """
-    pick = F.max_by(F.struct("rate", "payload_id", "received_at"), F.struct("received_at", "payload_id"))
-    merged = rows.groupBy(*KEY).agg(pick.alias("v"))
-    return merged.select(*KEY, "v.rate", "v.payload_id", "v.received_at")
+    w = Window.partitionBy(*KEY).orderBy(F.col("received_at").desc(), F.col("payload_id").desc())
+    return (rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
+            .select(*HISTORY_COLUMNS))
 
 
 def merge_history(stored: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -64,7 +64,13 @@ def merge_into_history(spark: SparkSession, history_root: str, batch_rows: DataF
 # ---------------------------------------------------------------- shared inputs
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.classify_payloads(tables.rate_payloads(spark, folder))
+    """Decoded and classified payloads, computed once and kept in this run's shared folder.
+
+    Reports over the rate history use the payloads in several branches; the
+    stored table keeps the body decoder from running once per branch.
+    """
+    classified = rp.classify_payloads(tables.rate_payloads(spark, folder)).drop("rates_json")
+    return storage.materialize(classified, storage.new_run_folder(spark, "rates-classified"), "classified")
 
 
 def _accepted_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +98,7 @@ def rates_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 def rates_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Write the accepted rows twice to one path (older, then newer payloads); read back the second."""
     run = storage.new_run_folder(spark, "rates-overwrite")
-    rows = rp.accepted_rate_rows(storage.materialize(_classified(spark, folder), f"{run}/work", "classified"),
-                                 keep=["received_at"])
+    rows = rp.accepted_rate_rows(_classified(spark, folder), keep=["received_at"])
     cutoff = int(datetime(2023, 7, 2, tzinfo=timezone.utc).timestamp()) * 1_000_000
     older = rows.where(F.unix_micros("received_at") < cutoff).select(*rp.STORED_RATE_COLUMNS)
     newer = rows.where(F.unix_micros("received_at") >= cutoff).select(*rp.STORED_RATE_COLUMNS)

@@ -1,8 +1,9 @@
 """Publishing datasets as catalog tables and running users' SQL over them.
 
 Tables go to the session catalog (a Hive metastore when the session has one,
-otherwise Spark's in-memory catalog), stored under the warehouse folder, so
-any SQL user of the same catalog can query them by name.
+otherwise Spark's in-memory catalog) as external Parquet tables over versioned
+folders in shared storage, so any SQL user of the same catalog can query them
+by name.
 """
 
 from __future__ import annotations
@@ -10,17 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxsales.operators.order_lines import ORDER_LINE_COLUMNS, current_lines
-from fxsales.sources import tables
+from fxsales.sources import storage, tables
 
 # Rows a reporting front end receives at most from one query.
 REPORT_ROW_LIMIT = 5000
 CURRENT_LINES_TABLE = "order_lines_current"
 
 
-def publish(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as the catalog table ``name``, replacing the content of an earlier publish."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+def publish(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Publish ``df`` as the catalog table ``name``; publishing again replaces its content.
+
+    The rows are written to a new version folder under ``root`` (by default
+    ``<shared folder>/published/<name>``) and the table is pointed at it, so
+    readers switch from the old content to the new in one catalog update and
+    never see a half-written table. A managed table of that name, created
+    elsewhere, is overwritten in place instead.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first()
+        if kind is not None and kind["data_type"].strip().upper() == "MANAGED":
+            df.write.insertInto(name, overwrite=True)
+            return spark.table(name)
+    root = root or f"{storage.shared_root(spark)}/published/{name}"
+    path = storage.write_next_version(df, root)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
 
 
 def run_sql(spark: SparkSession, sql: str, row_limit: int = REPORT_ROW_LIMIT) -> DataFrame:
