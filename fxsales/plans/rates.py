@@ -63,13 +63,16 @@ def merge_into_history(spark: SparkSession, history_root: str, batch_rows: DataF
 
 # ---------------------------------------------------------------- shared inputs
 
-def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded and classified payloads, computed once and kept in this run's shared folder.
+def _classified(spark: SparkSession, folder: str, stored: bool = False) -> DataFrame:
+    """Decoded and classified payloads.
 
-    Reports over the rate history use the payloads in several branches; the
-    stored table keeps the body decoder from running once per branch.
+    With ``stored``, they are computed once and kept in this run's shared
+    folder: reports that use the payloads in several branches would otherwise
+    run the body decoder once per branch.
     """
     classified = rp.classify_payloads(tables.rate_payloads(spark, folder)).drop("rates_json")
+    if not stored:
+        return classified
     return storage.materialize(classified, storage.new_run_folder(spark, "rates-classified"), "classified")
 
 
@@ -77,13 +80,13 @@ def _accepted_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rp.accepted_rate_rows(_classified(spark, folder))
 
 
-def _history(spark: SparkSession, folder: str) -> DataFrame:
-    rows = rp.accepted_rate_rows(_classified(spark, folder), keep=["received_at"])
+def _history(spark: SparkSession, folder: str, stored: bool = False) -> DataFrame:
+    rows = rp.accepted_rate_rows(_classified(spark, folder, stored), keep=["received_at"])
     return rh.latest_per_key(rh.history_candidates(rows))
 
 
-def _usd(spark: SparkSession, folder: str) -> DataFrame:
-    return rh.usd_history(_history(spark, folder))
+def _usd(spark: SparkSession, folder: str, stored: bool = False) -> DataFrame:
+    return rh.usd_history(_history(spark, folder, stored))
 
 
 # ---------------------------------------------------------------- jobs
@@ -143,7 +146,7 @@ def rates_watchlist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rates_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.latest_accepted_snapshot(_classified(spark, folder))
+    return rp.latest_accepted_snapshot(_classified(spark, folder, stored=True))
 
 
 def rates_snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,15 +180,15 @@ def rates_rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rates_cross(spark: SparkSession, folder: str) -> DataFrame:
-    return rh.cross_rates(_usd(spark, folder))
+    return rh.cross_rates(_usd(spark, folder, stored=True))
 
 
 def rates_rebase(spark: SparkSession, folder: str, base: str = "EUR") -> DataFrame:
-    return rh.rebase(_usd(spark, folder), base)
+    return rh.rebase(_usd(spark, folder, stored=True), base)
 
 
 def rates_missing_days(spark: SparkSession, folder: str) -> DataFrame:
-    return rh.missing_days(_usd(spark, folder))
+    return rh.missing_days(_usd(spark, folder, stored=True))
 
 
 def rates_stream_hourly_mean_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,3 +58,19 @@ def offices(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_days(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CALENDAR_DAYS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    A small input stored as one file (or one Parquet row group) is read by a
+    single task, which would then do all of the following per-row work alone.
+    When the input has fewer partitions than the session's default
+    parallelism it is redistributed round-robin; a large input already has
+    more partitions than cores and passes through unchanged, so this never
+    adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
