@@ -143,3 +143,27 @@ def files_as_lines(files: DataFrame) -> DataFrame:
     body = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     exploded = files.select("file_name", F.posexplode(body).alias("i", "line"))
     return exploded.select("file_name", (F.col("i") + 1).cast("int").alias("line_no"), "line")
+
+
+def file_audit(lines: DataFrame) -> DataFrame:
+    """Per landed file: physical lines, data lines, loaded and rejected lines, and rejections per reason."""
+    parsed = parse_landed(lines)
+    per_reason = (parsed.where(F.col("reason").isNotNull())
+                  .withColumn("rule", F.regexp_replace("reason", ":.*$", ""))
+                  .groupBy("file_name", "rule").agg(F.count("*").alias("n"))
+                  .groupBy("file_name").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("rule", "n"))))
+                                            .alias("rejected_by_reason")))
+    data = parsed.groupBy("file_name").agg(
+        F.count("*").alias("n_data_lines"),
+        F.count_if(F.col("reason").isNull()).alias("n_loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
+        F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_rejected_line"))
+    physical = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"),
+                                              F.max("file_modified_at").alias("file_modified_at"))
+    out = physical.join(data, "file_name", "left").join(per_reason, "file_name", "left")
+    return out.select("file_name", "file_modified_at", "n_lines",
+                      F.coalesce("n_data_lines", F.lit(0)).alias("n_data_lines"),
+                      F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"),
+                      F.coalesce("n_rejected", F.lit(0)).alias("n_rejected"), "first_rejected_line",
+                      F.coalesce("rejected_by_reason", F.create_map().cast("map<string,bigint>")).alias(
+                          "rejected_by_reason"))

@@ -195,3 +195,16 @@ def sales_in_currency(totals: DataFrame, calendar: DataFrame, closes: DataFrame,
     return converted.groupBy("year", "month", "currency").agg(
         F.count("*").alias("n_orders"), F.sum("revenue").alias("revenue_usd"),
         F.sum(F.col("revenue") * F.col("rate")).alias("revenue"))
+
+
+def daily_rates_in_force(calendar: DataFrame, closes: DataFrame, currencies: list[str] | None = None) -> DataFrame:
+    """For every calendar day and monitored currency, the latest close on or before that day.
+
+    Days before a currency's first close have no rate and are left out.
+    """
+    days = calendar.select(F.col("fullDate").alias("orderDate"))
+    rates = rates_in_force(days, closes, currencies)
+    last = closes.select("currency", F.col("day").alias("close_day"), "close")
+    return (rates.join(last, (rates["currency"] == last["currency"]) & (last["close_day"] == rates["orderDate"]), "left")
+            .select(F.col("orderDate").alias("day"), rates["currency"], "rate",
+                    F.col("close_day").isNotNull().alias("observed")))

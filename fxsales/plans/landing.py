@@ -105,3 +105,8 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
     return cl.files_as_lines(files)
+
+
+def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: lines read, loaded and quarantined, with the rejections per rule."""
+    return cl.file_audit(tables.landing_lines(spark, folder))

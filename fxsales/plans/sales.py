@@ -170,3 +170,9 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.top_products(tables.order_lines(spark, folder))
+
+
+def rates_in_force_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The USD close in force for every calendar day and watchlist currency (carried forward)."""
+    closes = rh.daily_close(rate_plans._usd(spark, folder))
+    return sr.daily_rates_in_force(tables.calendar_days(spark, folder), closes)

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxsales.functions.columns import utc_day
 from fxsales.operators import regression as reg
 from fxsales.operators.joins import broadcast_if_small
 from fxsales.sources import storage, tables
@@ -212,3 +213,21 @@ def linreg_configured(spark: SparkSession, folder: str, features: list[str] | No
         ("intercept", float(fitted.intercept)), ("train_rows", float(fitted.summary.numInstances)),
         ("test_rows", float(row["test_rows"])), ("rmse", row["rmse"])]
     return _terms_frame(spark, terms)
+
+
+def sales_model_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the saved model per month of landing, to see when retraining is due.
+
+    Trains and saves the model as the job does, loads it, scores the held-out
+    lines and reports, per landing month (UTC), the number of lines, the mean
+    residual (bias) and the root mean squared error.
+    """
+    run = storage.new_run_folder(spark, "sales-drift")
+    lines = tables.order_lines(spark, folder)
+    train_sales_model(lines, f"{run}/model")
+    model = reg.load_model(f"{run}/model")
+    scored = reg.score(model, reg.with_bucket(lines).where(F.col("bucket") >= reg.TRAIN_SHARE))
+    residual = F.col("total_sales") - F.col("prediction")
+    return scored.groupBy(F.trunc(utc_day("landed_at"), "month").alias("landed_month")).agg(
+        F.count("*").alias("n_lines"), F.avg(residual).alias("mean_residual"),
+        F.sqrt(F.avg(residual * residual)).alias("rmse"))

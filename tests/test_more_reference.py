@@ -153,3 +153,39 @@ def test_landing_and_scan_match_a_csv_reader(spark, tables_dir):
                      _expected_landing(tables_dir, False), sort_columns=["file_name", "line_no"])
     assert_same_rows(spark_frame(landing.sales_csv_scan(spark, tables_dir)), _expected_landing(tables_dir, True),
                      sort_columns=["file_name", "line_no"])
+
+
+def test_landing_file_audit(spark, tables_dir):
+    audit = spark_frame(landing.landing_file_audit(spark, tables_dir))
+    lines = pd.read_parquet(f"{tables_dir}/landing_lines.parquet")
+    loaded = _expected_landing(tables_dir, False)
+    assert dict(zip(audit["file_name"], audit["n_lines"])) == lines.groupby("file_name").size().to_dict()
+    assert dict(zip(audit["file_name"], audit["n_loaded"])) == {
+        f: int(loaded[loaded["file_name"] == f].shape[0]) for f in audit["file_name"]}
+    scanned = _expected_landing(tables_dir, True)
+    assert audit["n_data_lines"].sum() == len(scanned)
+    assert all(sum(m.values()) == n for m, n in zip(audit["rejected_by_reason"].map(dict), audit["n_rejected"]))
+
+
+def test_rates_in_force_daily(spark, tables_dir):
+    usd = ref.usd_history(pd.read_parquet(f"{tables_dir}/rate_payloads.parquet"))
+    closes = ref.daily_close(usd)
+    cal = pd.read_parquet(f"{tables_dir}/calendar_days.parquet")
+    rows = []
+    for c in ref.WATCH:
+        cc = closes[closes["currency"] == c].sort_values("day")
+        days, vals = cc["day"].to_numpy(), cc["close"].to_numpy()
+        for d in pd.to_datetime(cal["fullDate"]):
+            i = np.searchsorted(days, np.datetime64(d), side="right") - 1
+            if i >= 0:
+                rows.append((d, c, float(vals[i]), bool(days[i] == np.datetime64(d))))
+    expected = pd.DataFrame(rows, columns=["day", "currency", "rate", "observed"])
+    assert_same_rows(spark_frame(sales.rates_in_force_daily(spark, tables_dir)), expected, sort_columns=["day", "currency"])
+
+
+def test_model_drift_adds_up_to_the_held_out_error(spark, tables_dir):
+    drift = spark_frame(training.sales_model_drift(spark, tables_dir))
+    total = spark_frame(training.linreg_rmse(spark, tables_dir)).iloc[0]
+    assert drift["n_lines"].sum() == total["test_rows"]
+    pooled = math.sqrt((drift["n_lines"] * drift["rmse"] ** 2).sum() / drift["n_lines"].sum())
+    assert pooled == pytest.approx(total["rmse"], rel=1e-9)
