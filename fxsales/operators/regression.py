@@ -48,6 +48,15 @@ def with_bucket(lines: DataFrame) -> DataFrame:
         "side", F.when(F.col("bucket") < TRAIN_SHARE, F.lit("train")).otherwise(F.lit("test")))
 
 
+def random_split(lines: DataFrame, train_share: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Spark's ``randomSplit``: disjoint and complete, but its result depends on the partitioning.
+
+    Use :func:`with_bucket` when a split must be repeatable.
+    """
+    train, test = lines.randomSplit([train_share, 1 - train_share], seed)
+    return train, test
+
+
 def training_rows(bucketed: DataFrame) -> DataFrame:
     return bucketed.where(F.col("bucket") < TRAIN_SHARE)
 

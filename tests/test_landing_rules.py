@@ -85,3 +85,36 @@ def test_reading_real_csv_files(spark):
     assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [
         (1, HEADER + "\r"), (2, "10,1,K1,5,6,1,100,110,105,3,9.5,Shipped\r")]
     assert cl.loaded_rows(cl.parse_landed(lines)).count() == 1
+
+
+def test_streaming_landing_lands_each_file_once(spark):
+    from fxsales.streaming.landing import csv_file_stream, landing_stream
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = f"{storage.new_run_folder(spark, 'landing-stream')}/landing"
+
+    def put(name, lines):
+        with open(os.path.join(source, name), "w", newline="") as f:
+            f.write("".join(line + "\n" for line in lines))
+
+    put("a.csv", FILES["a.csv"])
+    landing_stream(csv_file_stream(spark, source), root, f"{root}-checkpoint")
+    put("b.csv", FILES["b.csv"])
+    landing_stream(csv_file_stream(spark, source), root, f"{root}-checkpoint")
+    landing_stream(csv_file_stream(spark, source), root, f"{root}-checkpoint")
+    rows = landing.read_landing(spark, root)
+    assert rows.count() == 4
+    assert {r.line_no for r in rows.collect()} == {2, 5, 6}
+
+
+def test_reading_csv_with_declared_types(spark):
+    from fxsales.sources.csv_files import read_sales_csv, schema_rows
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "x.csv"), "w") as f:
+        f.write(HEADER + "\n10,1,007,5,6,1,100,110,105,3,NaN,Shipped\n")
+    df = read_sales_csv(spark, folder)
+    row = df.first()
+    assert row.productCode == "007" and row.priceEach != row.priceEach
+    report = [(r.position, r.name, r.type) for r in schema_rows(spark, df).collect()]
+    assert report[0] == (1, "orderNumber", "bigint") and report[-1] == (12, "status", "string")
+    inferred = read_sales_csv(spark, folder, infer_schema=True)
+    assert dict(inferred.dtypes)["productCode"] == "int"
