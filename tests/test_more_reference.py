@@ -189,3 +189,48 @@ def test_model_drift_adds_up_to_the_held_out_error(spark, tables_dir):
     assert drift["n_lines"].sum() == total["test_rows"]
     pooled = math.sqrt((drift["n_lines"] * drift["rmse"] ** 2).sum() / drift["n_lines"].sum())
     assert pooled == pytest.approx(total["rmse"], rel=1e-9)
+
+
+def test_csv_schema_matches_a_direct_inference(spark, tables_dir):
+    lines = pd.read_parquet(f"{tables_dir}/landing_lines.parquet").sort_values(["file_name", "line_no"])
+    texts = [t[1:] if t.startswith("﻿") else t for t in lines["line"]]
+    texts = [t[:-1] if t.endswith("\r") else t for t in texts]
+    header = next(t for t in texts if t != "")
+    names = header.split(",")
+    values = {i: [] for i in range(len(names))}
+    for t in texts:
+        if t == "" or t == header:
+            continue
+        for i, v in enumerate(next(csv.reader(io.StringIO(t)))[:len(names)]):
+            if v != "":
+                values[i].append(v)
+
+    def kind(vs):
+        if not vs:
+            return "string"
+        ints = [int(v) for v in vs if re.fullmatch(r"[+-]?[0-9]+", v)]
+        if len(ints) == len(vs) and all(-2 ** 31 <= n < 2 ** 31 for n in ints):
+            return "int"
+        if len(ints) == len(vs) and all(-2 ** 63 <= n < 2 ** 63 for n in ints):
+            return "bigint"
+        if all(v == "NaN" or re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in vs):
+            return "double"
+        return "string"
+
+    expected = pd.DataFrame([(i + 1, n, kind(values[i]), True) for i, n in enumerate(names)],
+                            columns=["position", "name", "type", "nullable"])
+    assert_same_rows(spark_frame(landing.sales_csv_schema(spark, tables_dir)), expected, sort_columns=["position"])
+
+
+def test_history_merge_in_batches_and_reruns(spark, tables_dir):
+    from fxsales.operators import rate_payloads as rp
+    from fxsales.sources import storage
+    payloads = spark.read.parquet(f"{tables_dir}/rate_payloads.parquet")
+    rows = rp.accepted_rate_rows(rp.classify_payloads(payloads), keep=["received_at"])
+    batches = [rows.where(f"payload_id % 3 = {i}") for i in range(3)]
+    root = f"{storage.new_run_folder(spark, 'history-test')}/history"
+    for b in [batches[2], batches[0], batches[1], batches[0]]:
+        path = rates.merge_into_history(spark, root, b)
+    merged = spark_frame(spark.read.parquet(path))
+    assert_same_rows(merged, ref.history(pd.read_parquet(f"{tables_dir}/rate_payloads.parquet")),
+                     sort_columns=["base_currency", "currency", "snapshot_ts"])
