@@ -13,9 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxsales.sources import storage
 
-def product_pairs(current: DataFrame, min_orders: int = 5) -> DataFrame:
-    baskets = current.select("orderNumber", "productCode").distinct()
+
+def product_pairs(current: DataFrame, work_folder: str, min_orders: int = 5) -> DataFrame:
+    """Pairs of products found together in at least ``min_orders`` baskets.
+
+    The baskets (distinct order and product) are written once to
+    ``work_folder``; supports, the pair join and the basket count all read
+    that table.
+    """
+    baskets = storage.materialize(current.select("orderNumber", "productCode").distinct(), work_folder, "baskets")
     support = baskets.groupBy("productCode").agg(F.count("*").alias("n_item"))
     frequent = support.where(F.col("n_item") >= min_orders)
     items = baskets.join(frequent.select("productCode"), "productCode", "left_semi")

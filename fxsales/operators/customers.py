@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxsales.functions.columns import status_norm
@@ -47,16 +47,22 @@ def running_revenue(totals: DataFrame) -> DataFrame:
 
 
 def cohorts(current: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Active customers per first-order month and months since it."""
+    """Active customers per first-order month and months since it.
+
+    The per-customer window runs over distinct (customer, month) rows, so a
+    customer contributes at most one row per calendar month however many
+    lines it has. Every customer is active in its own cohort month, so the
+    cohort size is the count at offset 0.
+    """
     months = (current.select("customerNumber", "orderDateId")
               .join(_calendar(calendar, "year", "month"), "orderDateId")
               .select("customerNumber", (F.col("year") * 12 + F.col("month") - 1).alias("m")).distinct())
-    first = months.groupBy("customerNumber").agg(F.min("m").alias("cohort"))
-    sizes = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
-    active = (months.join(first, "customerNumber")
-              .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("month_offset"))
-              .agg(F.count("*").alias("active_customers")))
-    out = active.join(sizes, "cohort")
+    months = months.withColumn("cohort", F.min("m").over(Window.partitionBy("customerNumber")))
+    active = months.groupBy("cohort", (F.col("m") - F.col("cohort")).alias("month_offset")).agg(
+        F.count("*").alias("active_customers"))
+    # One row per (cohort, offset): a small table.
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    out = active.withColumn("cohort_size", size)
     return out.select((F.floor(F.col("cohort") / 12)).cast("int").alias("cohort_year"),
                       (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
                       F.col("month_offset").cast("int").alias("month_offset"), "active_customers", "cohort_size",

@@ -54,8 +54,8 @@ def ancestor_pairs(employees: DataFrame, work_folder: str, max_depth: int | None
 def rollup(current: DataFrame, employees: DataFrame, work_folder: str) -> DataFrame:
     pairs = ancestor_pairs(employees, work_folder)
     ids = employees.select("employeeNumber").distinct()
-    direct = (with_revenue(current).groupBy("employeeNumber").agg(F.sum("revenue").alias("direct"))
-              .join(ids, "employeeNumber"))
+    direct = storage.materialize(with_revenue(current).groupBy("employeeNumber").agg(F.sum("revenue").alias("direct"))
+                                 .join(ids, "employeeNumber"), work_folder, "direct")
     depth = pairs.groupBy("employeeNumber").agg(F.count("*").alias("depth"))
     below = (pairs.join(direct, "employeeNumber", "left")
              .groupBy(F.col("ancestor").alias("employeeNumber"))

@@ -55,13 +55,17 @@ def by_product_line(current: DataFrame, products: DataFrame, calendar: DataFrame
 
 
 def yoy_growth(line_year: DataFrame) -> DataFrame:
-    cur = line_year.select("productLine", "year", "revenue")
-    prev = line_year.select(F.col("productLine").alias("p_line"), (F.col("year") + 1).alias("p_year"),
-                            F.col("revenue").alias("prev_revenue"))
-    joined = cur.join(prev, cur["productLine"].eqNullSafe(prev["p_line"]) & (cur["year"] == prev["p_year"]), "left")
+    """Revenue against the same product line's revenue in the year before.
+
+    The window runs over aggregated (productLine, year) rows: a handful per line.
+    """
+    w = Window.partitionBy("productLine").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev_revenue = F.when(prev_year == F.col("year") - 1, F.lag("revenue").over(w))
+    out = line_year.select("productLine", "year", "revenue", prev_revenue.alias("prev_revenue"))
     growth = F.when(F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
                     F.col("revenue") / F.col("prev_revenue") - 1)
-    return joined.select("productLine", "year", "revenue", "prev_revenue", growth.alias("growth"))
+    return out.select("productLine", "year", "revenue", "prev_revenue", growth.alias("growth"))
 
 
 def by_office(current: DataFrame, employees: DataFrame, offices: DataFrame) -> DataFrame:
@@ -167,31 +171,37 @@ def star_flatten(current: DataFrame, products: DataFrame, customers: DataFrame,
                         "year", "month", "revenue")
 
 
-def rates_in_force(order_days: DataFrame, closes: DataFrame, currencies: list[str] | None = None) -> DataFrame:
-    """For each order day and currency, the latest close on or before that day (an as-of join).
+def rates_in_force(days: DataFrame, closes: DataFrame, currencies: list[str] | None = None) -> DataFrame:
+    """For each day of ``days`` and each currency, the latest close on or before that day (an as-of join).
 
-    Order days and close days are merged per currency and the last close is
-    carried forward; both inputs have one row per day, so each currency's
-    window is bounded by the number of calendar days.
+    Days and close days are merged per currency and the last close is carried
+    forward; both inputs have one row per day, so each currency's window is
+    bounded by the number of calendar days. ``observed`` tells whether the
+    currency has a close on that very day.
     """
     watch = currencies or WATCHLIST
-    days = order_days.select("orderDate").distinct().select(
-        F.explode(F.array(*[F.lit(c) for c in watch])).alias("currency"), F.col("orderDate").alias("day"),
-        F.lit(None).cast("double").alias("close"), F.lit(1).alias("_is_order"))
+    day_rows = days.select("day").distinct().select(
+        F.explode(F.array(*[F.lit(c) for c in watch])).alias("currency"), "day",
+        F.lit(None).cast("double").alias("close"), F.lit(None).cast("date").alias("close_day"),
+        F.lit(1).alias("_is_day"))
     close_rows = closes.where(F.col("currency").isin(watch)).select(
-        "currency", "day", "close", F.lit(0).alias("_is_order"))
-    w = (Window.partitionBy("currency").orderBy("day", "_is_order")
+        "currency", "day", "close", F.col("day").alias("close_day"), F.lit(0).alias("_is_day"))
+    w = (Window.partitionBy("currency").orderBy("day", "_is_day")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = days.unionByName(close_rows).withColumn("rate", F.last("close", ignorenulls=True).over(w))
-    return merged.where((F.col("_is_order") == 1) & F.col("rate").isNotNull()).select(
-        F.col("day").alias("orderDate"), "currency", "rate")
+    merged = (day_rows.unionByName(close_rows)
+              .withColumn("rate", F.last("close", ignorenulls=True).over(w))
+              .withColumn("rate_day", F.last("close_day", ignorenulls=True).over(w)))
+    return merged.where((F.col("_is_day") == 1) & F.col("rate").isNotNull()).select(
+        "day", "currency", "rate", (F.col("rate_day") == F.col("day")).alias("observed"))
 
 
 def sales_in_currency(totals: DataFrame, calendar: DataFrame, closes: DataFrame,
                       currencies: list[str] | None = None) -> DataFrame:
+    """Monthly order revenue restated in each monitored currency at the rate in force on the order date."""
     orders = totals.join(_calendar(calendar, F.col("fullDate").alias("orderDate"), "year", "month"), "orderDateId")
-    # One row per (order day, currency): adaptive execution broadcasts it from its measured size.
-    converted = orders.join(rates_in_force(orders, closes, currencies), "orderDate")
+    rates = rates_in_force(calendar.select(F.col("fullDate").alias("day")), closes, currencies)
+    # One row per (calendar day, currency): adaptive execution broadcasts it from its measured size.
+    converted = orders.join(rates.withColumnRenamed("day", "orderDate"), "orderDate")
     return converted.groupBy("year", "month", "currency").agg(
         F.count("*").alias("n_orders"), F.sum("revenue").alias("revenue_usd"),
         F.sum(F.col("revenue") * F.col("rate")).alias("revenue"))
@@ -202,9 +212,4 @@ def daily_rates_in_force(calendar: DataFrame, closes: DataFrame, currencies: lis
 
     Days before a currency's first close have no rate and are left out.
     """
-    days = calendar.select(F.col("fullDate").alias("orderDate"))
-    rates = rates_in_force(days, closes, currencies)
-    last = closes.select("currency", F.col("day").alias("close_day"), "close")
-    return (rates.join(last, (rates["currency"] == last["currency"]) & (last["close_day"] == rates["orderDate"]), "left")
-            .select(F.col("orderDate").alias("day"), rates["currency"], "rate",
-                    F.col("close_day").isNotNull().alias("observed")))
+    return rates_in_force(calendar.select(F.col("fullDate").alias("day")), closes, currencies)

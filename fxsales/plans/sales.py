@@ -157,7 +157,7 @@ def customer_credit_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_pairs(spark: SparkSession, folder: str, min_orders: int = 5) -> DataFrame:
-    return basket.product_pairs(current(spark, folder), min_orders)
+    return basket.product_pairs(current(spark, folder), storage.new_run_folder(spark, "product-pairs"), min_orders)
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:

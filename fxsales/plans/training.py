@@ -186,6 +186,8 @@ def linreg_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(q).alias("m1"), F.avg(p).alias("m2"), F.avg(y).alias("my"))
     fits = reg.ols_two_features(sums, "quantity", "price", "total_sales").select(
         "productLine", "train_rows", "coef_quantity", "coef_price", "intercept")
+    # One row per product line, used twice below: stored once.
+    fits = storage.materialize(fits, storage.new_run_folder(spark, "linreg-by-line"), "fits")
     test = kept.where(F.col("bucket") >= reg.TRAIN_SHARE).join(F.broadcast(fits), "productLine")
     pred = F.col("intercept") + F.col("coef_quantity") * q + F.col("coef_price") * p
     errors = test.groupBy("productLine").agg(F.count("*").alias("test_rows"),
