@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def has_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
@@ -19,6 +24,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     compute them twice); adaptive execution broadcasts them when their
     measured size is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if has_at_most(df, max_rows):
         return F.broadcast(df)
     return df

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxsales.functions.columns import KNOWN_STATUSES, line_revenue
-from fxsales.operators.joins import broadcast_if_small
+from fxsales.operators.joins import has_at_most
 
 ORDER_LINE_COLUMNS = ["orderNumber", "orderLineNumber", "productCode", "customerNumber", "employeeNumber",
                       "officeCode", "orderDateId", "requiredDateId", "shippedDateId", "quantityOrdered",
@@ -64,8 +64,12 @@ VALIDATION_RULES = ["status_null", "status_unknown", "quantity_null", "quantity_
 
 
 def _flag_known(lines: DataFrame, keys: DataFrame, left: str, right: str, flag: str) -> DataFrame:
-    known = broadcast_if_small(keys.select(F.col(right).alias(left)).distinct()
-                               .withColumn(flag, F.lit(True)))
+    """Add ``flag``: whether the line's ``left`` value appears among the ``right`` values of ``keys``."""
+    projected = keys.select(F.col(right).alias(left))
+    known = projected.distinct().withColumn(flag, F.lit(True))
+    # The stored key column bounds the distinct keys, and counting it needs no shuffle.
+    if has_at_most(projected):
+        known = F.broadcast(known)
     return lines.join(known, left, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -37,25 +37,27 @@ def order_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_order_lines(lines: DataFrame, products: DataFrame, customers_df: DataFrame, calendar: DataFrame,
-                         clean_path: str, quarantine_path: str, work_folder: str) -> None:
-    """Write passing lines to ``clean_path`` and failing lines, with reasons, to ``quarantine_path``.
+                         table_path: str) -> tuple[str, str]:
+    """Check every landed line once and write it to the clean or the quarantine part of one table.
 
-    The checks run once; their result is stored in ``work_folder`` and both
-    outputs are written from it.
+    Passing lines go to ``<table>/outcome=clean``, failing ones, with every
+    reason, to ``<table>/outcome=quarantine``; both are plain Parquet
+    folders. Returns their paths.
     """
-    checked = storage.materialize(ol.with_reasons(lines, products, customers_df, calendar), work_folder, "checked")
-    passing = F.size("reasons") == 0
-    checked.where(passing).select(*ORDER_LINE_COLUMNS).write.mode("overwrite").parquet(clean_path)
-    checked.where(~passing).select("orderNumber", "orderLineNumber", "source_file", "landed_at",
-                                   "reasons").write.mode("overwrite").parquet(quarantine_path)
+    checked = ol.with_reasons(lines, products, customers_df, calendar)
+    outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(table_path)
+    return f"{table_path}/outcome=clean", f"{table_path}/outcome=quarantine"
 
 
 def order_lines_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate all landed lines and return the quarantined ones with their reasons."""
     run = storage.new_run_folder(spark, "order-lines-validate")
-    validate_order_lines(tables.order_lines(spark, folder), tables.products(spark, folder),
-                         tables.customer_accounts(spark, folder), tables.calendar_days(spark, folder),
-                         f"{run}/clean", f"{run}/quarantine", f"{run}/work")
-    return spark.read.parquet(f"{run}/quarantine")
+    _, quarantine = validate_order_lines(tables.order_lines(spark, folder), tables.products(spark, folder),
+                                         tables.customer_accounts(spark, folder), tables.calendar_days(spark, folder),
+                                         f"{run}/checked")
+    return spark.read.parquet(quarantine).select("orderNumber", "orderLineNumber", "source_file", "landed_at",
+                                                 "reasons")
 
 
 def sales_star_flatten(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Every table lives at ``<folder>/<name>.parquet``. Reading goes through
 ``spark.read.parquet`` so that Catalyst prunes columns and pushes filters into
-the scan; callers select only what they need.
+the scan; callers select only what they need. The fact tables (payloads,
+order lines, landed lines) pass through :func:`spread`, so that a small table
+stored as one file is not processed by a single task.
 """
 
 from __future__ import annotations
@@ -29,15 +31,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def rate_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RATE_PAYLOADS)
+    return spread(read_table(spark, folder, RATE_PAYLOADS))
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ORDER_LINES)
+    return spread(read_table(spark, folder, ORDER_LINES))
 
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LANDING_LINES)
+    return spread(read_table(spark, folder, LANDING_LINES))
 
 
 def customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
