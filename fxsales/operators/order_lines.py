@@ -93,3 +93,31 @@ def with_reasons(lines: DataFrame, products: DataFrame, customers: DataFrame,
     ]
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(code)) for c, code in zip(checks, VALIDATION_RULES)]))
     return flagged.withColumn("reasons", reasons).drop("_product_ok", "_customer_ok", "_date_ok")
+
+
+VERSIONED_COLUMNS = ["productCode", "customerNumber", "employeeNumber", "officeCode", "orderDateId", "requiredDateId",
+                     "shippedDateId", "quantityOrdered", "priceEach", "status"]
+
+
+def line_versions(lines: DataFrame) -> DataFrame:
+    """Every distinct version of each order line, in landing order, with its validity interval.
+
+    Exact repeats are collapsed first (a partial aggregate), so the per-key
+    window holds one row per distinct delivery of the line. ``changed`` names
+    the columns whose values differ from the previous version (null equals
+    null, NaN equals NaN).
+    """
+    distinct = exact_repeats(lines).drop("n_copies")
+    w = Window.partitionBy(*LINE_KEY).orderBy("landed_at", "source_file")
+    prev = {c: F.lag(c).over(w) for c in VERSIONED_COLUMNS}
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(prev[c]) & ~(F.isnan(F.col(c)) & F.isnan(prev[c])) if c == "priceEach"
+               else ~F.col(c).eqNullSafe(prev[c]), F.lit(c)) for c in VERSIONED_COLUMNS]))
+    valid_to = F.lead("landed_at").over(w)
+    out = distinct.select(*LINE_KEY, F.row_number().over(w).cast("int").alias("version_no"),
+                          F.col("landed_at").alias("valid_from"), valid_to.alias("valid_to"), "source_file",
+                          *VERSIONED_COLUMNS,
+                          F.when(F.lag("landed_at").over(w).isNull(), F.array().cast("array<string>"))
+                          .otherwise(changed).alias("changed"))
+    # landed_at is never null, so only the last version has no valid_to.
+    return out.withColumn("is_current", F.col("valid_to").isNull())

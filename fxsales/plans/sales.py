@@ -178,3 +178,8 @@ def rates_in_force_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The USD close in force for every calendar day and watchlist currency (carried forward)."""
     closes = rh.daily_close(rate_plans._usd(spark, folder))
     return sr.daily_rates_in_force(tables.calendar_days(spark, folder), closes)
+
+
+def order_line_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct version of each order line with valid_from, valid_to and the columns that changed."""
+    return ol.line_versions(tables.order_lines(spark, folder))

@@ -234,3 +234,26 @@ def test_history_merge_in_batches_and_reruns(spark, tables_dir):
     merged = spark_frame(spark.read.parquet(path))
     assert_same_rows(merged, ref.history(pd.read_parquet(f"{tables_dir}/rate_payloads.parquet")),
                      sort_columns=["base_currency", "currency", "snapshot_ts"])
+
+
+def test_order_line_versions(spark, tables_dir):
+    lines = pd.read_parquet(f"{tables_dir}/order_lines.parquet")
+    cols = ["productCode", "customerNumber", "employeeNumber", "officeCode", "orderDateId", "requiredDateId",
+            "shippedDateId", "quantityOrdered", "priceEach", "status"]
+    distinct = lines.drop_duplicates().sort_values(["orderNumber", "orderLineNumber", "landed_at", "source_file"])
+    got = spark_frame(sales.order_line_versions(spark, tables_dir))
+    assert len(got) == len(distinct)
+    current = duckdb_frame(reference_sql("order_lines_upsert"), tables_dir)
+    flagged = got[got["is_current"]]
+    assert len(flagged) == len(current)
+    merged = flagged.merge(current, on=["orderNumber", "orderLineNumber"], suffixes=("", "_cur"))
+    assert (merged["source_file"] == merged["source_file_cur"]).all()
+    multi = got[got["version_no"] > 1].iloc[0]
+    history = distinct[(distinct["orderNumber"] == multi["orderNumber"])
+                       & (distinct["orderLineNumber"] == multi["orderLineNumber"])].reset_index(drop=True)
+    before, now = history.iloc[multi["version_no"] - 2], history.iloc[multi["version_no"] - 1]
+
+    def same(a, b):
+        return (pd.isna(a) and pd.isna(b)) or a == b
+
+    assert list(multi["changed"]) == [c for c in cols if not same(before[c], now[c])]
