@@ -124,6 +124,7 @@ def inferred_schema(lines: DataFrame) -> DataFrame:
         F.bool_and((v.rlike(DOUBLE_TEXT) | (v == "NaN")) & v.try_cast("double").isNotNull()).alias("all_double"))
     spark = lines.sparkSession
     header = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "pos int, name string")
+    # One row per header column at most.
     out = header.join(F.broadcast(stats), "pos", "left")
     kind = (F.when(F.col("all_int"), F.lit("int")).when(F.col("all_long"), F.lit("bigint"))
             .when(F.col("all_double"), F.lit("double")).otherwise(F.lit("string")))

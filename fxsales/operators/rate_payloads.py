@@ -168,6 +168,7 @@ def latest_accepted_snapshot(classified: DataFrame) -> DataFrame:
     accepted = classified.where(F.col("reason").isNull())
     latest = accepted.agg(F.max_by("payload_id", F.struct("received_at", "payload_id")).alias("payload_id"))
     rows = accepted_rate_rows(classified)
+    # ``latest`` is a global aggregate: exactly one row.
     return rows.join(F.broadcast(latest), "payload_id", "left_semi").select(*STORED_RATE_COLUMNS)
 
 

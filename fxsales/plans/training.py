@@ -188,7 +188,7 @@ def linreg_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
         "productLine", "train_rows", "coef_quantity", "coef_price", "intercept")
     # One row per product line, used twice below: stored once.
     fits = storage.materialize(fits, storage.new_run_folder(spark, "linreg-by-line"), "fits")
-    test = kept.where(F.col("bucket") >= reg.TRAIN_SHARE).join(F.broadcast(fits), "productLine")
+    test = kept.where(F.col("bucket") >= reg.TRAIN_SHARE).join(broadcast_if_small(fits), "productLine")
     pred = F.col("intercept") + F.col("coef_quantity") * q + F.col("coef_price") * p
     errors = test.groupBy("productLine").agg(F.count("*").alias("test_rows"),
                                              F.sqrt(F.avg(F.pow(y - pred, 2))).alias("rmse"))
