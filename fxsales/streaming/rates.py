@@ -45,27 +45,32 @@ def dedup_stream(stream: DataFrame, table_path: str, checkpoint: str):
     return sinks.run_available(unique_payloads(stream).writeStream.foreachBatch(batch), checkpoint)
 
 
-def hourly_stats(stream: DataFrame) -> DataFrame:
+def hourly_stats(stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Per currency and UTC hour of snapshot time: count, mean, low and high USD rate.
 
-    No watermark is set, so a response that arrives days late still updates
-    its hour; the state holds one small row per (currency, hour).
+    Without ``max_lateness`` no watermark is set, so a response that arrives
+    days late still updates its hour; the state holds one small row per
+    (currency, hour). With it (for example ``"7 days"``) hours older than the
+    latest snapshot minus that delay leave the state, and responses later
+    than that are no longer counted.
     """
     classified = rp.classify_payloads(stream)
     rows = rp.accepted_rate_rows(classified).where(F.col("base_currency") == "USD")
     seconds = integer_text_to_long(F.col("timestamp"))
     rows = rows.where(seconds.isNotNull()).withColumn("snapshot_ts", epoch_seconds_to_timestamp(seconds))
+    if max_lateness:
+        rows = rows.withWatermark("snapshot_ts", max_lateness)
     return rows.groupBy(F.window("snapshot_ts", "1 hour").start.alias("window_start"), "currency").agg(
         F.count("*").alias("n"), F.avg("rate").alias("mean_rate"), F.min("rate").alias("min_rate"),
         F.max("rate").alias("max_rate"))
 
 
-def hourly_stats_stream(stream: DataFrame, changes_path: str, checkpoint: str):
+def hourly_stats_stream(stream: DataFrame, changes_path: str, checkpoint: str, max_lateness: str | None = None):
     """Emit updated hourly windows of every micro-batch to a change log."""
     def batch(df: DataFrame, batch_id: int) -> None:
         sinks.write_batch(df, changes_path, batch_id)
 
-    writer = hourly_stats(stream).writeStream.outputMode("update").foreachBatch(batch)
+    writer = hourly_stats(stream, max_lateness).writeStream.outputMode("update").foreachBatch(batch)
     return sinks.run_available(writer, checkpoint)
 
 

@@ -23,17 +23,23 @@ def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.load(source)
 
 
-def status_windows(stream: DataFrame, hours: int = 6) -> DataFrame:
-    """Lines and revenue per landing window and exact status; late rows still count."""
+def status_windows(stream: DataFrame, hours: int = 6, max_lateness: str | None = None) -> DataFrame:
+    """Lines and revenue per landing window and exact status.
+
+    Without ``max_lateness`` late rows always count; with it, windows older
+    than the latest landing time minus that delay leave the state.
+    """
+    if max_lateness:
+        stream = stream.withWatermark("landed_at", max_lateness)
     return stream.groupBy(F.window("landed_at", f"{hours} hours").start.alias("window_start"), "status").agg(
         F.count("*").alias("n_lines"), F.coalesce(F.sum(line_revenue()), F.lit(0.0)).alias("revenue"))
 
 
-def status_windows_stream(stream: DataFrame, changes_path: str, checkpoint: str):
+def status_windows_stream(stream: DataFrame, changes_path: str, checkpoint: str, max_lateness: str | None = None):
     def batch(df: DataFrame, batch_id: int) -> None:
         sinks.write_batch(df, changes_path, batch_id)
 
-    writer = status_windows(stream).writeStream.outputMode("update").foreachBatch(batch)
+    writer = status_windows(stream, max_lateness=max_lateness).writeStream.outputMode("update").foreachBatch(batch)
     return sinks.run_available(writer, checkpoint)
 
 

@@ -91,3 +91,17 @@ def test_sales_window_stream_matches_batch(spark, tables_dir):
     expected = sales_streams.status_windows(spark.read.parquet(f"{tables_dir}/order_lines.parquet"))
     assert_same_rows(spark_frame(got), spark_frame(expected.select(*got.columns)),
                      sort_columns=["window_start", "status"])
+
+
+def test_hourly_stream_with_a_lateness_bound_still_counts_bounded_late_rows(spark, tables_dir):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = storage.new_run_folder(spark, "hourly-bound-test")
+    for i, part in enumerate(_slices(f"{tables_dir}/rate_payloads.parquet", 3)):
+        _land(source, f"payloads-{i}.parquet", part)
+    # Each file holds every third response, so lateness within a file spans the whole history.
+    rate_streams.hourly_stats_stream(rate_streams.payload_stream(spark, source, max_files_per_trigger=3),
+                                     f"{run}/changes", f"{run}/_checkpoint", max_lateness="3650 days")
+    got = sinks.latest_versions(sinks.read_table(spark, f"{run}/changes"), ["currency", "window_start"],
+                                ["n", "mean_rate", "min_rate", "max_rate"])
+    expected = rates.rates_stream_hourly_mean_batch(spark, tables_dir)
+    assert got.count() == expected.count()
