@@ -5,8 +5,9 @@ The model predicts ``total_sales = quantityOrdered * priceEach`` from
 squares. Because the label is a product of two features, the fit measures how
 well a plane approximates that product; it is not a forecast.
 
-Fitting uses MLlib: ``StringIndexer`` (most frequent status first, ties in
-code-point order), ``VectorAssembler`` and ``LinearRegression`` with the
+The model is an MLlib pipeline: a ``StringIndexerModel`` (most frequent
+status first, ties in code-point order; its labels come from one hash
+aggregation), a ``VectorAssembler`` and a ``LinearRegression`` fitted with the
 normal-equation solver, which needs one pass over the training rows and
 solves a small system on the driver. The status vocabulary is fitted on all
 kept rows before the split, so every test row has a known status.
