@@ -62,8 +62,9 @@ def base_currency_with_default() -> Column:
             .otherwise(F.col("base_text")))
 
 
-def timestamp_with_default() -> Column:
-    return F.coalesce(F.col("timestamp_text"), F.lit("None"))
+def timestamp_with_default(missing: str | None = "None") -> Column:
+    """The timestamp text; a missing or null member becomes ``missing`` (the text None by default)."""
+    return F.coalesce(F.col("timestamp_text"), F.lit(missing).cast("string"))
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
@@ -106,9 +107,9 @@ def with_defaults(payloads: DataFrame) -> DataFrame:
                     n_entries.cast("int").alias("n_entries"))
 
 
-def _explode_entries(decoded: DataFrame, extra: list[str]) -> DataFrame:
+def _explode_entries(decoded: DataFrame, extra: list[str], missing_timestamp: str | None = "None") -> DataFrame:
     rows = decoded.select(*extra, base_currency_with_default().alias("base_currency"),
-                          timestamp_with_default().alias("timestamp"),
+                          timestamp_with_default(missing_timestamp).alias("timestamp"),
                           F.explode(_entries()).alias("e"))
     return rows.select(*extra, F.col("e.key").alias("currency"), F.col("e.text").alias("rate_text"),
                        F.col("e.kind").alias("rate_kind"), "base_currency", "timestamp")
@@ -129,14 +130,17 @@ def typed_entries(entries: DataFrame) -> DataFrame:
                           "timestamp", rate.isNotNull().alias("valid"))
 
 
-def accepted_rate_rows(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def accepted_rate_rows(classified: DataFrame, keep: list[str] | None = None,
+                       missing_timestamp: str | None = "None") -> DataFrame:
     """Rate rows of the accepted payloads of :func:`classify_payloads`.
 
-    ``keep`` names extra payload columns to carry (for example ``received_at``).
+    ``keep`` names extra payload columns to carry (for example ``received_at``);
+    ``missing_timestamp`` is stored for a missing or null timestamp (pass None
+    for a SQL NULL instead of the text None).
     """
     extra = ["payload_id"] + list(keep or [])
     accepted = classified.where(F.col("reason").isNull() & (F.col("rates_kind") == "object"))
-    rows = _explode_entries(accepted, extra)
+    rows = _explode_entries(accepted, extra, missing_timestamp)
     return rows.select(*extra, "currency", _rate_value(F.col("rate_kind"), F.col("rate_text")).alias("rate"),
                        "base_currency", "timestamp")
 

@@ -15,17 +15,21 @@ from fxsales.sources import storage, tables
 
 # ---------------------------------------------------------------- writing
 
-def overwrite_rate_dataset(rows: DataFrame, path: str, work_folder: str) -> None:
+def overwrite_rate_dataset(rows: DataFrame, path: str, work_folder: str, allow_empty: bool = True) -> None:
     """Replace the Parquet dataset at ``path`` with ``rows``, validating them first.
 
     The rows are computed in full and written to a staging folder of this run
     before the target is touched; a row without a currency or a numeric rate
-    stops the job there, and the stored dataset keeps its old content.
+    stops the job there, and the stored dataset keeps its old content. An
+    empty result replaces the dataset too (as a snapshot without rates does),
+    unless ``allow_empty`` is False.
     """
     staged = storage.materialize(rows, work_folder, "staged-rates")
     bad = staged.where(F.col("currency").isNull() | F.col("rate").isNull() | F.isnan("rate"))
     if bad.limit(1).count() > 0:
         raise ValueError("rate rows failed validation; the stored dataset was left unchanged")
+    if not allow_empty and staged.limit(1).count() == 0:
+        raise ValueError("no rate rows to store; the stored dataset was left unchanged")
     staged.write.mode("overwrite").parquet(path)
 
 
@@ -37,18 +41,24 @@ class IngestResult:
     rejected: int
 
 
-def ingest_rates(payloads: DataFrame, rates_path: str, quarantine_path: str,
-                 work_folder: str) -> IngestResult:
+def ingest_rates(payloads: DataFrame, rates_path: str, quarantine_path: str, work_folder: str,
+                 currencies: list[str] | None = None, missing_timestamp: str | None = "None",
+                 allow_empty: bool = True) -> IngestResult:
     """Validate every response, quarantine the rejected ones, overwrite the rate dataset.
 
     All responses are decoded and classified once and the result is written
     to the run's work folder, so the overwrite starts only after the whole
-    input has been validated.
+    input has been validated. ``currencies`` keeps only those currencies (all
+    are stored by default); ``missing_timestamp`` and ``allow_empty`` are
+    passed on to the row building and the overwrite.
     """
     classified = storage.materialize(rp.classify_payloads(payloads), work_folder, "classified")
     rejected = rp.rejected_payloads(classified)
     rejected.write.mode("overwrite").parquet(quarantine_path)
-    overwrite_rate_dataset(rp.accepted_rate_rows(classified), rates_path, work_folder)
+    rows = rp.accepted_rate_rows(classified, missing_timestamp=missing_timestamp)
+    if currencies is not None:
+        rows = rp.watchlist_rows(rows, currencies)
+    overwrite_rate_dataset(rows, rates_path, work_folder, allow_empty)
     counts = classified.agg(F.count_if(F.col("reason").isNull()).alias("a"),
                             F.count_if(F.col("reason").isNotNull()).alias("r")).first()
     return IngestResult(rates_path, quarantine_path, counts["a"], counts["r"])

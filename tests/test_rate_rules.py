@@ -111,3 +111,17 @@ def test_watchlist_filter_reaches_the_scan(spark):
     assert "PushedFilters: [In(currency" in plan or "PushedFilters: [IsNotNull(currency), In(currency" in plan
     assert [r.currency for r in df.collect()] == ["EUR"]
     assert df.where(F.col("currency") == "CHF").count() == 0
+
+
+def test_ingest_options(spark):
+    from fxsales.plans.rates import ingest_rates
+    run = storage.new_run_folder(spark, "ingest-options")
+    df = _payloads(spark, ['{"rates":{"EUR":0.9,"CHF":0.8}}', '{"timestamp":5,"rates":{"eur":1.1}}'])
+    ingest_rates(df, f"{run}/rates", f"{run}/rejected", f"{run}/w1", currencies=["EUR"], missing_timestamp=None)
+    assert [tuple(r) for r in spark.read.parquet(f"{run}/rates").collect()] == [(1, "EUR", 0.9, "USD", None)]
+    with pytest.raises(ValueError):
+        ingest_rates(_payloads(spark, ['{"rates":{}}']), f"{run}/rates", f"{run}/rejected", f"{run}/w2",
+                     allow_empty=False)
+    assert spark.read.parquet(f"{run}/rates").count() == 1
+    ingest_rates(_payloads(spark, ['{"rates":{}}']), f"{run}/rates", f"{run}/rejected", f"{run}/w3")
+    assert spark.read.parquet(f"{run}/rates").count() == 0
