@@ -18,17 +18,25 @@ ORDER_LINE_COLUMNS = ["orderNumber", "orderLineNumber", "productCode", "customer
                       "officeCode", "orderDateId", "requiredDateId", "shippedDateId", "quantityOrdered",
                       "priceEach", "status", "source_file", "landed_at"]
 LINE_KEY = ["orderNumber", "orderLineNumber"]
+# Versions tied on landed_at and source_file are ordered by the other columns, so that
+# the choice is the same in every run and for every split into batches.
+TIE_BREAK_COLUMNS = ["productCode", "customerNumber", "employeeNumber", "officeCode", "orderDateId",
+                     "requiredDateId", "shippedDateId", "quantityOrdered", "priceEach", "status"]
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """One row per line key: the version with the latest landed_at, then source_file.
 
+    Versions still tied are ordered by their other columns (descending, nulls
+    last), so the choice never depends on row order or partitioning.
+
     Planned as a top-1 per key: Spark keeps only the best row per key in each
     input partition before the shuffle (a partial window group limit), so
     repeated and hot keys are reduced on the map side, and columns that later
     steps do not use are never read.
     """
-    w = Window.partitionBy(*LINE_KEY).orderBy(F.col("landed_at").desc(), F.col("source_file").desc())
+    order = [F.col(c).desc_nulls_last() for c in ["landed_at", "source_file"] + TIE_BREAK_COLUMNS]
+    w = Window.partitionBy(*LINE_KEY).orderBy(*order)
     return lines.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
