@@ -37,12 +37,10 @@ def test_reports_stay_in_the_jvm(spark, tables_dir, query):
 
 
 def test_scans_read_only_needed_columns(spark, tables_dir):
-    scans = _scan_columns(_plan(sales.sales_by_status(spark, tables_dir)), "order_lines")
+    scans = _scan_columns(_plan(sales.approx_distinct_customers_monthly(spark, tables_dir)), "order_lines")
     assert scans
     for cols in scans:
-        names = {c.split()[0] for c in cols}
-        assert names <= {"orderNumber", "orderLineNumber", "quantityOrdered", "priceEach", "status", "source_file",
-                         "landed_at"}
+        assert {c.split()[0] for c in cols} <= {"customerNumber", "orderDateId"}
 
 
 def test_current_lines_reduce_before_the_shuffle(spark, tables_dir):
