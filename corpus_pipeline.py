@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxsales.llm import exact_dedup, language_id, near_dedup
+from fxsales.llm import exact_dedup, language_id, mixing, near_dedup, sentencepiece_tokens
 from fxsales.llm.corpus import Workspace, documents
+from fxsales.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,10 +24,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return near_dedup.without_near_copies(spark, docs)
 
 
+def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Draw documents so that well-written, badly written and toxic text reach their target shares."""
+    labels = mixing.quality_domains(read_table(spark, sf_dir, "labels"))
+    return mixing.mixed(spark, docs, labels, mixing.TARGETS)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Turn the remaining documents into token ids."""
+    return sentencepiece_tokens.tokenize(docs, sentencepiece_tokens.read_model())
+
+
 STAGES = [
     ("language ID", keep_known_languages),
     ("exact dedup", drop_exact_copies),
     ("SimHash near-dedup", drop_near_copies),
+    ("mixing sources to target weights", mix_to_targets),
+    ("SentencePiece encoding", encode),
 ]
 
 
