@@ -29,9 +29,18 @@ class Workspace:
     """Tables that one run of a job writes to the cluster's shared storage and reads back."""
 
     def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
         self.folder = new_run_folder(spark, label)
         self.count = 0
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         self.count += 1
         return materialize(df, self.folder, f"{self.count:03d}-{name}")
+
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of finished steps now.
+
+        It does so when the driver collects its garbage, which can be long after
+        the next step has filled the executors' disks.
+        """
+        self.spark.sparkContext._jvm.System.gc()

@@ -35,7 +35,8 @@ ANCHOR = 32
 BLOCK = 1 << 22
 """Bytes of text that a task sorts at a time; longer texts are cut, with an overlap."""
 
-RUN = "key long, digest long, doc long, row long, start int, end int, copy boolean, mixed boolean"
+RUN = "key long, digest int, doc long, row long, start int, end int, copy boolean, mixed boolean"
+STRING = "key long, digest int, doc long, row long, start int, copy boolean"
 
 
 def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[list[tuple]]:
@@ -92,7 +93,7 @@ def _join(pieces: list[tuple]) -> tuple[bytes, HashedText, np.ndarray, np.ndarra
 
 def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())],
-                    dtype=np.uint64).view(np.int64)
+                    dtype=np.uint64).astype(np.uint32).view(np.int32)
 
 
 def _rows(pieces: list[tuple], piece: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray,
@@ -104,6 +105,10 @@ def _rows(pieces: list[tuple], piece: np.ndarray, offsets: np.ndarray, starts: n
                          "start": starts + shift, "end": ends + shift, **columns})
 
 
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
 def _find_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pieces in _blocks(frames):
         data, text, piece, offsets = _join(pieces)
@@ -116,8 +121,12 @@ def _find_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = pd.Series(anchor).where(~copy)
         mixed = (own.groupby(own).transform("size") > 1).to_numpy()
         spare = copy | (own.groupby(own).cumcount() > 1).to_numpy()
-        yield _rows(pieces, piece, offsets, first, ends, digest=_digests(data, first, ends), copy=copy, mixed=mixed & ~copy,
-                    key=np.where(spare, anchor + first, anchor))[[c.split()[0] for c in RUN.split(", ")]]
+        rows = _rows(pieces, piece, offsets, first, ends, digest=_digests(data, first, ends), copy=copy,
+                     mixed=mixed & ~copy, key=np.where(spare, anchor + first, anchor))
+        # copies that follow each other become one row
+        region = (~copy | np.concatenate(([True], ~copy[:-1] | (first[1:] > ends[:-1]) | (np.diff(piece[first]) != 0)))).cumsum()
+        rows["end"] = rows["end"].groupby(region).transform("max")
+        yield rows[~pd.Series(region).duplicated()][_names(RUN)]
 
 
 def _find_strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,8 +142,8 @@ def _find_strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(starts):
             key, digest = text.window_hashes(LENGTH)[starts].view(np.int64), _digests(data, starts, starts + LENGTH)
             copy = pd.DataFrame({"key": key, "digest": digest}).duplicated().to_numpy()
-            yield _rows(pieces, piece, offsets, starts, starts + LENGTH, digest=digest, copy=copy, mixed=copy,
-                        key=np.where(copy, key + starts, key))[[c.split()[0] for c in RUN.split(", ")]]
+            yield _rows(pieces, piece, offsets, starts, starts + LENGTH, digest=digest, copy=copy,
+                        key=np.where(copy, key + starts, key))[_names(STRING)]
 
 
 @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
@@ -181,10 +190,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
             .withColumn("mixed", F.col("mixed") | (F.min("digest").over(by_key) != F.max("digest").over(by_key)))
             .where("copy OR mixed").select("doc", "row", "start", "end", "copy"))
     runs = work.store(runs, "runs")
+    work.free_shuffles()
     mixed = runs.where("NOT copy").groupBy("doc", "row").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    strings = (texts.join(mixed, ["doc", "row"]).select("doc", "row", "text", "runs").mapInPandas(_find_strings, RUN)
+    strings = (texts.join(mixed, ["doc", "row"]).select("doc", "row", "text", "runs").mapInPandas(_find_strings, STRING)
                .withColumn("copy", F.col("copy") | ~first).where("copy"))
-    spans = (runs.where("copy").select("doc", "row", "start", "end").union(strings.select("doc", "row", "start", "end"))
+    strings = work.store(strings.select("doc", "row", "start", (F.col("start") + LENGTH).alias("end")), "strings")
+    work.free_shuffles()
+    spans = (runs.where("copy").select("doc", "row", "start", "end").union(strings)
              .groupBy("doc", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return (texts.join(spans, ["doc", "row"], "left").select("doc", _cut("text", "spans").alias("cut"))
             .select(F.when(F.col("doc") != -1 << 63, F.col("doc")).alias("doc_id"), "cut.*"))
