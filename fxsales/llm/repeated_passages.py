@@ -146,7 +146,6 @@ def _find_strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         key=np.where(copy, key + starts, key))[_names(STRING)]
 
 
-@F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, found in zip(texts, spans):
@@ -198,7 +197,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
     work.free_shuffles()
     spans = (runs.where("copy").select("doc", "row", "start", "end").union(strings)
              .groupBy("doc", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return (texts.join(spans, ["doc", "row"], "left").select("doc", _cut("text", "spans").alias("cut"))
+    cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return (texts.join(spans, ["doc", "row"], "left").select("doc", cut("text", "spans").alias("cut"))
             .select(F.when(F.col("doc") != -1 << 63, F.col("doc")).alias("doc_id"), "cut.*"))
 
 
