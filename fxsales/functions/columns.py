@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 # Numeric text accepted for a rate: optional sign, digits, optional fraction
 # and exponent, no spaces.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Integer text accepted in landed CSV fields.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Decimal text accepted for a CSV price (besides NaN).
-DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The currencies the rate job monitors.
 WATCHLIST = ["EUR", "GBP", "JPY", "AUD", "CAD", "IDR", "SGD", "MYR"]
@@ -27,6 +27,8 @@ WATCHLIST = ["EUR", "GBP", "JPY", "AUD", "CAD", "IDR", "SGD", "MYR"]
 KNOWN_STATUSES = ["Shipped", "In Process", "On Hold", "Cancelled", "Resolved", "Disputed"]
 
 SECONDS_PER_DAY = 86400
+# Timestamps are counted in microseconds, in 64 bits.
+MAX_EPOCH_SECONDS = 2**63 // 1_000_000 - 1
 
 
 def col(c) -> Column:
@@ -34,8 +36,9 @@ def col(c) -> Column:
 
 
 def epoch_seconds_to_timestamp(seconds) -> Column:
-    """A timestamp from epoch seconds (an instant, independent of time zone)."""
-    return F.timestamp_seconds(col(seconds))
+    """A timestamp from epoch seconds (an instant, independent of time zone); null beyond Spark's range."""
+    s = col(seconds)
+    return F.when(s.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
 
 
 def utc_day(ts) -> Column:
@@ -63,7 +66,7 @@ def total_sales(quantity="quantityOrdered", price="priceEach") -> Column:
 
 def status_norm(status="status") -> Column:
     """Status with white-space runs (no-break space included) collapsed, trimmed, lower-cased."""
-    collapsed = F.regexp_replace(col(status), r"[\s\p{Z}]+", " ")
+    collapsed = F.regexp_replace(col(status), r"(?U)\s+", " ")
     lowered = F.lower(F.trim(collapsed))
     return F.when(lowered == "canceled", F.lit("cancelled")).otherwise(lowered)
 

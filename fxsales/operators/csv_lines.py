@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxsales.functions.columns import DOUBLE_TEXT, INTEGER_TEXT
-from fxsales.sources.tables import spread
 
 # The landed files' header, in column order.
 CSV_COLUMNS = ["orderNumber", "orderLineNumber", "productCode", "customerNumber", "employeeNumber", "officeCode",
@@ -46,8 +45,6 @@ def split_fields(line: Column) -> Column:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Cleaned data lines with their fields (empty lines and header lines removed)."""
-    if not lines.isStreaming:
-        lines = spread(lines)
     clean = lines.select("file_name", "line_no", cleaned_line().alias("text"))
     clean = clean.where((F.col("text") != "") & (F.col("text") != HEADER_LINE))
     return clean.withColumn("fields", split_fields(F.col("text")))

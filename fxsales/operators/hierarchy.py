@@ -19,7 +19,7 @@ class CycleError(ValueError):
     """The reporting tree has a cycle."""
 
 
-def ancestor_pairs(employees: DataFrame, work_folder: str, max_depth: int | None = None) -> DataFrame:
+def ancestor_pairs(employees: DataFrame, work_folder: str) -> DataFrame:
     """All (employeeNumber, ancestor) pairs, following reportsTo while it names an employee.
 
     Each step is written to ``work_folder`` to cut lineage. An employee that
@@ -34,7 +34,6 @@ def ancestor_pairs(employees: DataFrame, work_folder: str, max_depth: int | None
     frontier = edges
     pairs = edges
     step = 0
-    limit = max_depth or 10_000
     while True:
         if frontier.where(F.col("employeeNumber") == F.col("ancestor")).limit(1).count() > 0:
             raise CycleError("the reporting tree has a cycle")
@@ -45,8 +44,6 @@ def ancestor_pairs(employees: DataFrame, work_folder: str, max_depth: int | None
         nxt = storage.materialize(nxt, work_folder, f"frontier-{step}")
         if nxt.limit(1).count() == 0:
             return pairs
-        if step > limit:
-            raise CycleError("the reporting tree is deeper than allowed, or has a cycle")
         pairs = storage.materialize(pairs.unionByName(nxt), work_folder, f"pairs-{step}")
         frontier = nxt
 

@@ -32,8 +32,8 @@ def current_lines(lines: DataFrame) -> DataFrame:
 
     Planned as a top-1 per key: Spark keeps only the best row per key in each
     input partition before the shuffle (a partial window group limit), so
-    repeated and hot keys are reduced on the map side, and columns that later
-    steps do not use are never read.
+    repeated and hot keys are reduced on the map side. The tie-break reads all
+    columns of the table.
     """
     order = [F.col(c).desc_nulls_last() for c in ["landed_at", "source_file"] + TIE_BREAK_COLUMNS]
     w = Window.partitionBy(*LINE_KEY).orderBy(*order)
@@ -116,7 +116,9 @@ def line_versions(lines: DataFrame) -> DataFrame:
     null, NaN equals NaN).
     """
     distinct = exact_repeats(lines).drop("n_copies")
-    w = Window.partitionBy(*LINE_KEY).orderBy("landed_at", "source_file")
+    # exactly the reverse of the order in current_lines, so that the last version is the current one
+    w = Window.partitionBy(*LINE_KEY).orderBy(
+        *(F.col(c).asc_nulls_first() for c in ["landed_at", "source_file"] + TIE_BREAK_COLUMNS))
     prev = {c: F.lag(c).over(w) for c in VERSIONED_COLUMNS}
     changed = F.array_compact(F.array(*[
         F.when(~F.col(c).eqNullSafe(prev[c]) & ~(F.isnan(F.col(c)) & F.isnan(prev[c])) if c == "priceEach"

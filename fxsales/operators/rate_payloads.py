@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from fxsales.functions.columns import DECIMAL_TEXT, WATCHLIST, epoch_seconds_to_timestamp, integer_text_to_long
 from fxsales.functions.json_body import decode_rate_body
-from fxsales.sources.tables import spread
 
 RATE_ROW_COLUMNS = ["payload_id", "currency", "rate", "base_currency", "timestamp"]
 STORED_RATE_COLUMNS = ["currency", "rate", "base_currency", "timestamp"]
@@ -35,8 +34,6 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 def decode_payloads(payloads: DataFrame) -> DataFrame:
     """Add the decoded members of each body; see :mod:`fxsales.functions.json_body`."""
     d = decode_rate_body(F.col("body"))
-    if not payloads.isStreaming:
-        payloads = spread(payloads)
     decoded = payloads.select("payload_id", "received_at", "http_status", d.alias("d"))
     return decoded.select("payload_id", "received_at", "http_status", "d.*")
 

@@ -3,13 +3,13 @@
 Landing table layout under its root (each ``v=`` folder is one complete
 version; the highest committed one is current):
 
-    <root>/v=000001/rows/batch_id=<n>/        typed rows of loaded lines
-    <root>/v=000001/quarantine/batch_id=<n>/  rejected lines with a reason
-    <root>/v=000001/files/batch_id=<n>/       names of the files landed by batch n
+    <root>/v=000001/rows/batch_id=<writer>-<n>/        typed rows of loaded lines
+    <root>/v=000001/quarantine/batch_id=<writer>-<n>/  rejected lines with a reason
+    <root>/v=000001/files/batch_id=<writer>-<n>/       names of the files landed by batch n
 
-Each batch is written to its own ``batch_id`` folders in overwrite mode, so a
-batch that is run again after a failure replaces its own output instead of
-adding to it. A file whose name is already listed under ``files`` is skipped,
+Each batch of each writer has its own ``batch_id`` folders, written in overwrite
+mode: a batch that is run again after a failure replaces its own output, and
+never that of another writer which counts its batches from 0 too. A file whose name is already listed under ``files`` is skipped,
 so every file lands once. A backfill writes a complete new version and
 commits it with one marker file: readers see the old table or the new one.
 """
@@ -35,8 +35,12 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame | None:
     return _read_part(spark, version, "files") if version else None
 
 
-def land_batch(lines: DataFrame, root: str, batch_id: int) -> None:
-    """Land the files of ``lines`` not landed before into the current version of the table."""
+def land_batch(lines: DataFrame, root: str, batch_id: int, writer: str = "batch") -> None:
+    """Land the files of ``lines`` not landed before into the current version of the table.
+
+    ``batch_id`` numbers the batches of one ``writer``; only a rerun repeats a number.
+    """
+    batch = f"{writer}-{batch_id}"
     spark = lines.sparkSession
     version = storage.current_version_path(spark, root)
     if version is None:
@@ -45,12 +49,12 @@ def land_batch(lines: DataFrame, root: str, batch_id: int) -> None:
     done = _read_part(spark, version, "files")
     if done is not None:
         # Only earlier batches count: a rerun of this batch must see its own files as new.
-        done = done.where(F.col("batch_id") != batch_id).select("file_name")
+        done = done.where(F.col("batch_id") != batch).select("file_name")
         lines = lines.join(done, "file_name", "left_anti")
-    parsed = storage.materialize(cl.parse_landed(lines), f"{version}/_work", f"batch_id={batch_id}")
-    cl.loaded_rows(parsed).write.mode("overwrite").parquet(f"{version}/rows/batch_id={batch_id}")
-    cl.rejected_lines(parsed).write.mode("overwrite").parquet(f"{version}/quarantine/batch_id={batch_id}")
-    lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{version}/files/batch_id={batch_id}")
+    parsed = storage.materialize(cl.parse_landed(lines), f"{version}/_work", f"batch_id={batch}")
+    cl.loaded_rows(parsed).write.mode("overwrite").parquet(f"{version}/rows/batch_id={batch}")
+    cl.rejected_lines(parsed).write.mode("overwrite").parquet(f"{version}/quarantine/batch_id={batch}")
+    lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{version}/files/batch_id={batch}")
 
 
 def read_landing(spark: SparkSession, root: str, part: str = "rows") -> DataFrame:
@@ -66,10 +70,10 @@ def backfill(lines: DataFrame, root: str) -> str:
     """Reprocess every file from scratch into a new version and switch to it in one step."""
     spark = lines.sparkSession
     version = storage.next_version_path(spark, root)
-    parsed = storage.materialize(cl.parse_landed(lines), f"{version}/_work", "batch_id=0")
-    cl.loaded_rows(parsed).write.mode("overwrite").parquet(f"{version}/rows/batch_id=0")
-    cl.rejected_lines(parsed).write.mode("overwrite").parquet(f"{version}/quarantine/batch_id=0")
-    lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{version}/files/batch_id=0")
+    parsed = storage.materialize(cl.parse_landed(lines), f"{version}/_work", "batch_id=backfill")
+    cl.loaded_rows(parsed).write.mode("overwrite").parquet(f"{version}/rows/batch_id=backfill")
+    cl.rejected_lines(parsed).write.mode("overwrite").parquet(f"{version}/quarantine/batch_id=backfill")
+    lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{version}/files/batch_id=backfill")
     storage.mark_committed(spark, version)
     return version
 

@@ -15,8 +15,11 @@ from fxsales.sources import storage, tables
 
 # ---------------------------------------------------------------- writing
 
-def overwrite_rate_dataset(rows: DataFrame, path: str, work_folder: str, allow_empty: bool = True) -> None:
-    """Replace the Parquet dataset at ``path`` with ``rows``, validating them first.
+def overwrite_rate_dataset(rows: DataFrame, path: str, work_folder: str, allow_empty: bool = True) -> str:
+    """Make ``rows`` the next version of the dataset at ``path``, validating them first; returns its folder.
+
+    Readers use ``storage.read_current``, so a write that fails half way leaves
+    them the old version.
 
     The rows are computed in full and written to a staging folder of this run
     before the target is touched; a row without a currency or a numeric rate
@@ -30,7 +33,7 @@ def overwrite_rate_dataset(rows: DataFrame, path: str, work_folder: str, allow_e
         raise ValueError("rate rows failed validation; the stored dataset was left unchanged")
     if not allow_empty and staged.limit(1).count() == 0:
         raise ValueError("no rate rows to store; the stored dataset was left unchanged")
-    staged.write.mode("overwrite").parquet(path)
+    return storage.write_next_version(staged, path)
 
 
 @dataclass
@@ -53,15 +56,14 @@ def ingest_rates(payloads: DataFrame, rates_path: str, quarantine_path: str, wor
     passed on to the row building and the overwrite.
     """
     classified = storage.materialize(rp.classify_payloads(payloads), work_folder, "classified")
-    rejected = rp.rejected_payloads(classified)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
     rows = rp.accepted_rate_rows(classified, missing_timestamp=missing_timestamp)
     if currencies is not None:
         rows = rp.watchlist_rows(rows, currencies)
-    overwrite_rate_dataset(rows, rates_path, work_folder, allow_empty)
+    stored = overwrite_rate_dataset(rows, rates_path, work_folder, allow_empty)
+    storage.write_next_version(rp.rejected_payloads(classified), quarantine_path)
     counts = classified.agg(F.count_if(F.col("reason").isNull()).alias("a"),
                             F.count_if(F.col("reason").isNotNull()).alias("r")).first()
-    return IngestResult(rates_path, quarantine_path, counts["a"], counts["r"])
+    return IngestResult(stored, quarantine_path, counts["a"], counts["r"])
 
 
 def merge_into_history(spark: SparkSession, history_root: str, batch_rows: DataFrame) -> str:
@@ -118,7 +120,7 @@ def rates_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{run}/exchange_rates"
     overwrite_rate_dataset(older, target, f"{run}/work-1")
     overwrite_rate_dataset(newer, target, f"{run}/work-2")
-    return spark.read.parquet(target)
+    return storage.read_current(spark, target)
 
 
 def rates_history_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +150,9 @@ def rates_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rates_payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.rejected_payloads(_classified(spark, folder))
+    """Write the rejected responses with their reasons to a quarantine table and read it."""
+    run = storage.new_run_folder(spark, "rates-quarantine")
+    return storage.materialize(rp.rejected_payloads(_classified(spark, folder)), run, "quarantine")
 
 
 def rates_watchlist(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,27 +37,29 @@ def order_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_order_lines(lines: DataFrame, products: DataFrame, customers_df: DataFrame, calendar: DataFrame,
-                         table_path: str) -> tuple[str, str]:
+                         table_path: str) -> DataFrame:
     """Check every landed line once and write it to the clean or the quarantine part of one table.
 
     Passing lines go to ``<table>/outcome=clean``, failing ones, with every
     reason, to ``<table>/outcome=quarantine``; both are plain Parquet
-    folders. Returns their paths.
+    folders. Returns the whole table, with the column ``outcome``; it can be read
+    even when all lines had one outcome, or there were none.
     """
     checked = ol.with_reasons(lines, products, customers_df, calendar)
     outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(table_path)
-    return f"{table_path}/outcome=clean", f"{table_path}/outcome=quarantine"
+    checked = checked.withColumn("outcome", outcome)
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(table_path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(table_path)
 
 
 def order_lines_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Validate all landed lines and return the quarantined ones with their reasons."""
     run = storage.new_run_folder(spark, "order-lines-validate")
-    _, quarantine = validate_order_lines(tables.order_lines(spark, folder), tables.products(spark, folder),
-                                         tables.customer_accounts(spark, folder), tables.calendar_days(spark, folder),
-                                         f"{run}/checked")
-    return spark.read.parquet(quarantine).select("orderNumber", "orderLineNumber", "source_file", "landed_at",
-                                                 "reasons")
+    checked = validate_order_lines(tables.order_lines(spark, folder), tables.products(spark, folder),
+                                   tables.customer_accounts(spark, folder), tables.calendar_days(spark, folder),
+                                   f"{run}/checked")
+    return checked.where("outcome = 'quarantine'").select("orderNumber", "orderLineNumber", "source_file", "landed_at",
+                                                          "reasons")
 
 
 def sales_star_flatten(spark: SparkSession, folder: str) -> DataFrame:

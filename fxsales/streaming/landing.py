@@ -27,6 +27,8 @@ def csv_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 def landing_stream(stream: DataFrame, table_root: str, checkpoint: str):
     """Land every micro-batch of file lines into the landing table at ``table_root``."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        land_batch(df, table_root, batch_id)
+        # the query's id outlives restarts from its checkpoint, and a new checkpoint has a new one
+        query_id = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        land_batch(df, table_root, batch_id, writer=query_id)
 
     return sinks.run_available(stream.writeStream.foreachBatch(batch), checkpoint)

@@ -13,14 +13,14 @@ from fxsales.streaming import sinks
 PAYLOAD_SCHEMA = "payload_id bigint, received_at timestamp, http_status int, body string"
 
 
-def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
-                   file_pattern: str | None = None) -> DataFrame:
-    """Landed rate responses (Parquet files) as a stream, a bounded number of files per batch."""
-    reader = (spark.readStream.schema(PAYLOAD_SCHEMA).format("parquet")
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.load(source)
+def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Landed rate responses (Parquet files) as a stream, a bounded number of files per batch.
+
+    ``source`` is a folder of files or a pattern. A pattern also reads a table
+    that is stored as a single file, which a plain path of a stream cannot.
+    """
+    return (spark.readStream.schema(PAYLOAD_SCHEMA).format("parquet")
+            .option("maxFilesPerTrigger", max_files_per_trigger).load(source))
 
 
 def unique_payloads(stream: DataFrame) -> DataFrame:
@@ -82,21 +82,21 @@ def rates_stream_ingest(spark: SparkSession, folder: str, restarts: int = 1) ->
     """Stream ``rate_payloads`` into the rate table; run again from the checkpoint; read the table."""
     run = _run_folder(spark, "rates-stream")
     for _ in range(restarts + 1):
-        ingest_stream(payload_stream(spark, folder, file_pattern="rate_payloads.parquet"), run, f"{run}/_checkpoint")
+        ingest_stream(payload_stream(spark, f"{folder}/rate_payload[s].parquet"), run, f"{run}/_checkpoint")
     return sinks.read_table(spark, f"{run}/rates").select(*rp.RATE_ROW_COLUMNS)
 
 
 def rates_stream_dedup(spark: SparkSession, folder: str, restarts: int = 1) -> DataFrame:
     run = _run_folder(spark, "rates-stream-dedup")
     for _ in range(restarts + 1):
-        dedup_stream(payload_stream(spark, folder, file_pattern="rate_payloads.parquet"), f"{run}/payloads",
+        dedup_stream(payload_stream(spark, f"{folder}/rate_payload[s].parquet"), f"{run}/payloads",
                      f"{run}/_checkpoint")
     return sinks.read_table(spark, f"{run}/payloads").select("payload_id", "received_at", "http_status", "body")
 
 
 def rates_stream_hourly_mean(spark: SparkSession, folder: str) -> DataFrame:
     run = _run_folder(spark, "rates-stream-hourly")
-    hourly_stats_stream(payload_stream(spark, folder, file_pattern="rate_payloads.parquet"), f"{run}/changes",
+    hourly_stats_stream(payload_stream(spark, f"{folder}/rate_payload[s].parquet"), f"{run}/changes",
                         f"{run}/_checkpoint")
     changes = sinks.read_table(spark, f"{run}/changes")
     return sinks.latest_versions(changes, ["currency", "window_start"], ["n", "mean_rate", "min_rate", "max_rate"])

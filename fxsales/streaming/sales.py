@@ -14,13 +14,10 @@ ORDER_LINE_SCHEMA = ("orderNumber bigint, orderLineNumber int, productCode strin
                      "quantityOrdered int, priceEach double, status string, source_file string, landed_at timestamp")
 
 
-def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
-                      file_pattern: str | None = None) -> DataFrame:
-    reader = (spark.readStream.schema(ORDER_LINE_SCHEMA).format("parquet")
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.load(source)
+def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Landed order lines (Parquet files) as a stream; ``source`` is a folder of files or a pattern."""
+    return (spark.readStream.schema(ORDER_LINE_SCHEMA).format("parquet")
+            .option("maxFilesPerTrigger", max_files_per_trigger).load(source))
 
 
 def status_windows(stream: DataFrame, hours: int = 6, max_lateness: str | None = None) -> DataFrame:
@@ -45,7 +42,7 @@ def status_windows_stream(stream: DataFrame, changes_path: str, checkpoint: str,
 
 def sales_stream_status_windows(spark: SparkSession, folder: str) -> DataFrame:
     run = storage.new_run_folder(spark, "sales-stream-windows")
-    status_windows_stream(order_line_stream(spark, folder, file_pattern="order_lines.parquet"), f"{run}/changes",
+    status_windows_stream(order_line_stream(spark, f"{folder}/order_line[s].parquet"), f"{run}/changes",
                           f"{run}/_checkpoint")
     changes = sinks.read_table(spark, f"{run}/changes")
     return sinks.latest_versions(changes, ["window_start", "status"], ["n_lines", "revenue"])

@@ -69,6 +69,12 @@ def test_each_file_lands_once_and_backfill_switches_versions(spark):
     version = landing.backfill(lines.unionByName(retry), root)
     assert version.endswith("v=000002")
     assert landing.read_landing(spark, root).count() == 5
+    late = _lines(spark, {"late.csv": FILES["a.csv"]})
+    landing.land_batch(late, root, 0)
+    landing.land_batch(late, root, 0)
+    assert landing.read_landing(spark, root).count() == 6
+    landing.land_batch(_lines(spark, {"later.csv": FILES["a.csv"]}), root, 0, writer="other")
+    assert landing.read_landing(spark, root).count() == 7
 
 
 def test_schema_inference(spark):
