@@ -24,7 +24,7 @@ from fxsales.llm.corpus import documents
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 THREADS = 2
-_BATCH = 1 << 20  # characters encoded at a time
+_BATCH = 1 << 18  # characters encoded at a time
 
 
 def _merges(pieces: dict[str, int], scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -97,14 +97,13 @@ def tokenize(texts: DataFrame, model: bytes, threads: int = THREADS) -> DataFram
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
         tokenizer, reference = Tokenizer.from_str(rebuilt), SentencePieceProcessor(model_proto=model)
         for texts in frames:
-            rows = []
             for batch in _batches(texts):
                 found = [e.ids for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
                 right = reference.encode(batch, num_threads=threads)
                 decoded = reference.decode(right)
-                rows += [(np.array(r, dtype=np.int32), len(r), f == r, d == t)
-                         for f, r, d, t in zip(found, right, decoded, batch)]
-            yield pd.DataFrame(rows, columns=["token_ids", "n_tokens", "agrees", "round_trip"])
+                rows = [(np.array(r, dtype=np.int32), len(r), f == r, d == t)
+                        for f, r, d, t in zip(found, right, decoded, batch)]
+                yield pd.DataFrame(rows, columns=["token_ids", "n_tokens", "agrees", "round_trip"])
 
     others = [c for c in texts.columns if c != "text"]
     return texts.select(*others, encode("text").alias("_tokens")).select(*others, "_tokens.*")
