@@ -102,7 +102,7 @@ def _rate(gradients: list[list[float]]) -> Column:
     """A document's rate after descending along ``gradients``, from 1 and never below 0."""
     if not gradients:
         return F.lit(1.0)
-    steps = F.array(*(F.array(*map(F.lit, gradient)) for gradient in gradients))
+    steps = F.expr(f"array({', '.join('array(' + ', '.join(f'{x!r}D' for x in g) + ')' for g in gradients)})")
     return F.aggregate(steps, F.lit(1.0), lambda rate, gradient: F.greatest(F.lit(0.0), rate - reduce(add, (
         F.col("posterior")[k] * gradient[k] for k in range(len(gradients[0]))))))
 
