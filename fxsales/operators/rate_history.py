@@ -105,7 +105,48 @@ def rolling_volatility(changes: DataFrame, days: int = 30) -> DataFrame:
                           F.stddev_samp("r").over(w).alias("vol_30d"))
 
 
-def cross_rates(usd: DataFrame, currencies: list[str] | None = None) -> DataFrame:
+def return_correlations(changes: DataFrame, currencies: list[str] | None = None) -> DataFrame:
+    """Correlation of the daily log returns of each two monitored currencies.
+
+    Returns are compared on days where both currencies have one over the same time.
+    Each such day holds at most one return per monitored currency, so pairs are
+    formed within the day's short list.
+    """
+    r = F.when((F.col("close") > 0) & (F.col("prev_close") > 0), F.log(F.col("close") / F.col("prev_close")))
+    returns = changes.where(F.col("currency").isin(currencies or WATCHLIST)).select("day", "prev_day", "currency", r.alias("r"))
+    days = returns.where(F.col("r").isNotNull()).groupBy("day", "prev_day").agg(
+        F.collect_list(F.struct("currency", "r")).alias("returns"))
+    pairs = (days.select("returns", F.explode("returns").alias("a")).select("a", F.explode("returns").alias("b"))
+             .where(F.col("a.currency") < F.col("b.currency")))
+    varies = (F.min("a.r") < F.max("a.r")) & (F.min("b.r") < F.max("b.r"))
+    return pairs.groupBy(F.col("a.currency").alias("currency_a"), F.col("b.currency").alias("currency_b")).agg(
+        F.count("*").alias("n_days"), F.when(varies, F.corr("a.r", "b.r")).alias("correlation"))
+
+
+def convert_payments(payments: DataFrame, usd: DataFrame) -> DataFrame:
+    """Each payment with the USD rate in force at its instant, and its amount in USD.
+
+    The rate is that of the latest snapshot at or before ``paid_at``, however old.
+    A currency's snapshots of one day form a short list, which is joined to the
+    payments of that day together with the last snapshot before it; so payments are
+    never sorted, however many a currency or a day has.
+    """
+    by_day = with_day(usd).groupBy("currency", "day").agg(
+        F.array_sort(F.collect_list(F.struct("snapshot_ts", "rate"))).alias("snapshots"))
+    paid = payments.select("payment_id", "currency", "paid_at", "amount", utc_day("paid_at").alias("day"))
+    earlier = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = paid.where(F.col("currency").isNotNull()).select("currency", "day").distinct()
+    known = days.join(by_day, ["currency", "day"], "full").withColumn(
+        "before", F.last(F.element_at("snapshots", -1), ignorenulls=True).over(earlier))
+    today = F.filter("snapshots", lambda s: s["snapshot_ts"] <= F.col("paid_at"))
+    found = paid.join(known, ["currency", "day"], "left").withColumn(
+        "found", F.coalesce(F.try_element_at(today, F.lit(-1)), "before"))
+    in_usd = F.when((F.col("rate") != 0) & ~F.isnan("amount"), F.col("amount") / F.col("rate"))
+    return found.select("payment_id", "currency", "paid_at", "found.snapshot_ts", "found.rate", "amount").withColumn(
+        "amount_usd", in_usd).drop("amount")
+
+
+def cross_rates(usd: DataFrame,currencies: list[str] | None = None) -> DataFrame:
     """Cross rates between every ordered pair of monitored currencies at each snapshot.
 
     Each snapshot holds at most one row per monitored currency, so the

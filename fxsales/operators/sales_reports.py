@@ -198,12 +198,14 @@ def rates_in_force(days: DataFrame, closes: DataFrame, currencies: list[str] | N
 def sales_in_currency(totals: DataFrame, calendar: DataFrame, closes: DataFrame,
                       currencies: list[str] | None = None) -> DataFrame:
     """Monthly order revenue restated in each monitored currency at the rate in force on the order date."""
-    orders = totals.join(_calendar(calendar, F.col("fullDate").alias("orderDate"), "year", "month"), "orderDateId")
+    # Orders of one day share its rates, so they are added up before each currency gets a copy.
+    days = totals.groupBy("orderDateId").agg(F.count("*").alias("n"), F.sum("revenue").alias("revenue"))
+    orders = days.join(_calendar(calendar, F.col("fullDate").alias("orderDate"), "year", "month"), "orderDateId")
     rates = rates_in_force(calendar.select(F.col("fullDate").alias("day")), closes, currencies)
     # One row per (calendar day, currency): adaptive execution broadcasts it from its measured size.
     converted = orders.join(rates.withColumnRenamed("day", "orderDate"), "orderDate")
     return converted.groupBy("year", "month", "currency").agg(
-        F.count("*").alias("n_orders"), F.sum("revenue").alias("revenue_usd"),
+        F.sum("n").alias("n_orders"), F.sum("revenue").alias("revenue_usd"),
         F.sum(F.col("revenue") * F.col("rate")).alias("revenue"))
 
 

@@ -193,6 +193,15 @@ def rates_rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return rh.rolling_volatility(rh.day_change(rh.daily_close(_usd(spark, folder))))
 
 
+def rates_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return rh.return_correlations(rh.day_change(rh.daily_close(_usd(spark, folder))))
+
+
+def rates_history_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert every payment to USD at the rate in force when it was made."""
+    return rh.convert_payments(tables.read_table(spark, folder, tables.PAYMENTS), _usd(spark, folder))
+
+
 def rates_cross(spark: SparkSession, folder: str) -> DataFrame:
     return rh.cross_rates(_usd(spark, folder, stored=True))
 

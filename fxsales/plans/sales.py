@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsales.operators import basket, customers, hierarchy, order_lines as ol, sales_reports as sr, sketches
+from fxsales.operators import basket, customers, fulfilment, hierarchy, order_lines as ol, sales_reports as sr, sketches
 from fxsales.operators import rate_history as rh
 from fxsales.operators.order_lines import ORDER_LINE_COLUMNS
 from fxsales.plans import rates as rate_plans
@@ -125,6 +125,16 @@ def shipping_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sr.shipping_delay_stats(current(spark, folder), tables.calendar_days(spark, folder))
 
 
+def order_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.daily_backlog(current(spark, folder), tables.calendar_days(spark, folder))
+
+
+def product_stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    demand = storage.materialize(fulfilment.daily_demand(current(spark, folder)),
+                                 storage.new_run_folder(spark, "stock-cover"), "demand")
+    return fulfilment.stock_cover(demand, tables.products(spark, folder))
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     return sr.cube(current(spark, folder), tables.products(spark, folder), tables.customer_accounts(spark, folder),
                    tables.calendar_days(spark, folder))

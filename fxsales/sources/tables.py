@@ -19,6 +19,7 @@ PRODUCTS = "products"
 EMPLOYEES = "employees"
 OFFICES = "offices"
 CALENDAR_DAYS = "calendar_days"
+PAYMENTS = "payments"
 
 
 def table_path(folder: str, name: str) -> str:
