@@ -1,8 +1,8 @@
 """Finding licence notices in documents by conditional compression.
 
 A notice compresses to almost nothing when the compressor already knows its text.
-Each line with a cue word starts a candidate block, as long as the template it is
-compared with. The block is compressed alone and with each template as a raw
+A candidate block starts at the line of a cue word, the line before or the word's
+sentence, and has as many words as the template it is compared with. The block is compressed alone and with each template as a raw
 dictionary; templates are ranked by how much smaller that makes it. The best are
 then compared word by word, which tells apart notices that differ in a version or
 a condition only.
@@ -11,8 +11,10 @@ a condition only.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import islice
 
 import pandas as pd
 import zstandard
@@ -24,6 +26,8 @@ from fxsales.llm.license_notices import NOTICES
 
 CUES = re.compile(r"licen[sc]e|permission|redistribut", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.\-/]\w+)*")
+SENTENCE_END = re.compile(r"[.!?]\s+|\n\s*\n\s*")
+LEVEL = 19
 LEAST_REDUCTION = 0.25
 """Templates that save less of a block's compressed size are not compared by words."""
 
@@ -37,7 +41,7 @@ class Template:
         self.license = license
         self.words = WORD.findall(text.lower())
         dictionary = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+        self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False)
 
     def difference(self, words: list[str]) -> tuple[list[str], list[str]]:
         """Words of the template that the block lacks, and words that it has besides."""
@@ -49,42 +53,48 @@ class Template:
         return missing, added
 
 
-def _block(lines: list[str], start: int, n_words: int) -> tuple[str, list[str]]:
-    """The text and words from the first cue's sentence on, cut to the number of words of a template."""
-    text, end = "", start
-    while end < len(lines) and len(WORD.findall(text)) < n_words:
-        text += lines[end] + "\n"
-        end += 1
-    found = list(WORD.finditer(text))[:n_words]
-    return (text[:found[-1].end()], [m.group().lower() for m in found]) if found else ("", [])
+def _starts(text: str, lines: list[int]) -> Iterator[list[int]]:
+    """Per cue word, where its notice may begin: at its line, the line before or its sentence."""
+    sentences = [0, *(m.end() for m in SENTENCE_END.finditer(text))]
+    tried = set()
+    for cue in CUES.finditer(text):
+        line = bisect_right(lines, cue.start()) - 1
+        starts = {lines[max(0, line - 1)], lines[line], sentences[bisect_right(sentences, cue.start()) - 1]} - tried
+        tried |= starts
+        if starts:
+            yield sorted(starts)
+
+
+def _judge(text: str, start: int, templates: list[Template]) -> Iterator[tuple]:
+    """The notices that the text from ``start`` on may be: template, saving, start, end, missing and added words."""
+    plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
+    found = list(islice(WORD.finditer(text, start), max(len(t.words) for t in templates)))
+    ranked = []
+    for template in templates if found else ():
+        words = found[:len(template.words)]
+        block = text[start:words[-1].end()].encode("utf-8", "replace")
+        saved = 1 - len(template.compressor.compress(block)) / len(plain.compress(block))
+        if saved >= LEAST_REDUCTION:
+            ranked.append((saved, template, words))
+    for saved, template, words in sorted(ranked, key=lambda r: -r[0]):
+        missing, added = template.difference([w.group().lower() for w in words])
+        if len(missing) + len(added) <= len(template.words) // 4:
+            yield template, saved, start, words[-1].end(), missing, added
 
 
 def scan(text: str | None, templates: list[Template]) -> list[tuple]:
     """The notices of one text, by line: the template that fits best, its saving and the exact differences."""
-    if not text or not CUES.search(text):
+    if not text or not any(cue in text.lower() for cue in ("licen", "permission", "redistribut")):
         return []
-    plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
-    lines, found, covered = text.splitlines(), [], 0
-    for number, line in enumerate(lines):
-        if number < covered or not CUES.search(line):
-            continue
-        ranked = []
-        for template in templates:
-            block, words = _block(lines, number, len(template.words))
-            alone = len(plain.compress(block.encode("utf-8", "replace")))
-            saved = 1 - len(template.compressor.compress(block.encode("utf-8", "replace"))) / alone
-            if saved >= LEAST_REDUCTION:
-                ranked.append((saved, template, block, words))
-        ranked.sort(key=lambda r: (-r[0], r[1].license))
-        judged = []
-        for saved, template, block, words in ranked:
-            missing, added = template.difference(words)
-            judged.append((len(missing) + len(added), -len(template.words), -saved, template, block, missing, added))
-        # differing in fewer words wins, then the longer notice, then the larger saving
-        for differing, _, saved, template, block, missing, added in sorted(judged, key=lambda j: j[:3])[:1]:
-            if differing <= len(template.words) // 4:
-                found.append((number + 1, template.license, -saved, not differing, " ".join(missing), " ".join(added)))
-                covered = number + block.count("\n") + 1
+    lines, found, covered = [0, *(m.end() for m in re.finditer("\n", text))], [], 0
+    for starts in _starts(text, lines):
+        judged = [j for start in starts if start >= covered for j in _judge(text, start, templates)]
+        if judged:
+            # differing in fewer words wins, then the longer notice, then the larger saving
+            template, saved, start, covered, missing, added = min(
+                judged, key=lambda j: (len(j[4]) + len(j[5]), -len(j[0].words), -j[1]))
+            found.append((bisect_right(lines, start), template.license, saved, not (missing or added),
+                          " ".join(missing), " ".join(added)))
     return found
 
 

@@ -133,10 +133,13 @@ def test_tokens_agree_and_round_trip(spark, rows):
 
 def test_license_notices(spark):
     texts = ["Some prose.\nLicensed under CC BY-NC 4.0.\nMore.", "licensed under the apache license,\nversion 2.0", None, "",
-             "A licence to sing is not needed here."]
+             "A licence to sing is not needed here.",
+             "# Untitled\n# This Source Code Form is subject to the terms\n# of the Mozilla Public License, v. 2.0.",
+             "It is free. Licensed under CC BY 4.0. So use it."]
     found = license_scan.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
     assert [[(n.line, n.license, n.exact) for n in r.notices] for r in found] == [
-        [(2, "CC-BY-NC-4.0", True)], [(1, "Apache-2.0", True)], [], [], []]
+        [(2, "CC-BY-NC-4.0", True)], [(1, "Apache-2.0", True)], [], [], [],
+        [(2, "MPL-2.0", True)], [(1, "CC-BY-4.0", True)]]
 
 
 def test_quotation_threads(spark):
