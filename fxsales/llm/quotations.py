@@ -66,14 +66,14 @@ def link_quotations(spark: SparkSession, messages: DataFrame) -> DataFrame:
 
 
 def _threads(work: Workspace, replies: DataFrame) -> DataFrame:
-    """``conv_id, turn, thread, depth``: every round doubles how far up each message looks."""
-    reach = work.store(replies.select("conv_id", "turn", F.coalesce("parent", "turn").alias("thread"),
-                                      F.col("parent").isNotNull().cast("int").alias("depth")), "reach")
-    while True:
-        above = reach.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"),
-                             F.col("depth").alias("more")).where("more > 0")
-        if reach.join(above, ["conv_id", "thread"], "left_semi").isEmpty():
-            return reach
-        reach = work.store(reach.join(above, ["conv_id", "thread"], "left").select(
-            "conv_id", "turn", F.coalesce("next", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "reach")
+    """``conv_id, turn, thread, depth``: every round doubles how far up a message looks, until it sees the first."""
+    reach = replies.select("conv_id", "turn", F.coalesce("parent", "turn").alias("thread"),
+                           F.col("parent").isNotNull().cast("int").alias("depth"))
+    settled, moving = reach.where("depth = 0"), reach.where("depth > 0")
+    while not moving.isEmpty():
+        above = settled.union(moving).select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"),
+                                             F.col("depth").alias("more"))
+        step = work.store(moving.join(above, ["conv_id", "thread"]).select(
+            "conv_id", "turn", F.col("next").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), "more"), "reach")
+        settled, moving = settled.union(step.where("more = 0").drop("more")), step.where("more > 0").drop("more")
+    return settled
