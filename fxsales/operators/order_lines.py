@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxsales.functions.columns import KNOWN_STATUSES, line_revenue
-from fxsales.operators.joins import has_at_most
 
 ORDER_LINE_COLUMNS = ["orderNumber", "orderLineNumber", "productCode", "customerNumber", "employeeNumber",
                       "officeCode", "orderDateId", "requiredDateId", "shippedDateId", "quantityOrdered",
@@ -24,18 +23,21 @@ TIE_BREAK_COLUMNS = ["productCode", "customerNumber", "employeeNumber", "officeC
                      "requiredDateId", "shippedDateId", "quantityOrdered", "priceEach", "status"]
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
+def current_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per line key: the version with the latest landed_at, then source_file.
 
-    Versions still tied are ordered by their other columns (descending, nulls
-    last), so the choice never depends on row order or partitioning.
+    ``columns`` names what is needed besides the key; nothing else is read then.
+    Versions still tied are ordered by these columns (by default all, descending,
+    nulls last), so the choice never depends on row order or partitioning.
 
     Planned as a top-1 per key: Spark keeps only the best row per key in each
     input partition before the shuffle (a partial window group limit), so
-    repeated and hot keys are reduced on the map side. The tie-break reads all
-    columns of the table.
+    repeated and hot keys are reduced on the map side.
     """
-    order = [F.col(c).desc_nulls_last() for c in ["landed_at", "source_file"] + TIE_BREAK_COLUMNS]
+    if columns is not None:
+        lines = lines.select(*LINE_KEY, "landed_at", "source_file", *columns)
+    ties = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
+    order = [F.col(c).desc_nulls_last() for c in ["landed_at", "source_file"] + ties]
     w = Window.partitionBy(*LINE_KEY).orderBy(*order)
     return lines.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
@@ -73,11 +75,7 @@ VALIDATION_RULES = ["status_null", "status_unknown", "quantity_null", "quantity_
 
 def _flag_known(lines: DataFrame, keys: DataFrame, left: str, right: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the line's ``left`` value appears among the ``right`` values of ``keys``."""
-    projected = keys.select(F.col(right).alias(left))
-    known = projected.distinct().withColumn(flag, F.lit(True))
-    # The stored key column bounds the distinct keys, and counting it needs no shuffle.
-    if has_at_most(projected):
-        known = F.broadcast(known)
+    known = keys.select(F.col(right).alias(left)).distinct().withColumn(flag, F.lit(True))
     return lines.join(known, left, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -27,7 +27,10 @@ STORED_RATE_COLUMNS = ["currency", "rate", "base_currency", "timestamp"]
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id (repeated deliveries are identical copies)."""
+    """One row per payload_id (repeated deliveries are identical copies).
+
+    Applied after decoding, so that the shuffle carries no response bodies.
+    """
     return payloads.dropDuplicates(["payload_id"])
 
 
@@ -70,7 +73,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     ``reason`` is null for accepted payloads, else the first rule broken:
     ``status``, ``malformed``, ``rates_type`` or ``rate_value``.
     """
-    decoded = decode_payloads(distinct_payloads(payloads))
+    decoded = distinct_payloads(decode_payloads(payloads))
     all_numeric = F.coalesce(F.forall(_entries(), _entry_is_numeric), F.lit(True))
     reason = (F.when(F.col("http_status") != 200, F.lit("status"))
               .when(~F.col("parsed"), F.lit("malformed"))
@@ -81,7 +84,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
 
 def parsed_members(payloads: DataFrame) -> DataFrame:
     """Successful responses with the members the job reads: base, timestamp and rates."""
-    d = decode_payloads(distinct_payloads(payloads).where(F.col("http_status") == 200))
+    d = distinct_payloads(decode_payloads(payloads.where(F.col("http_status") == 200)))
     parsed = F.col("parsed")
     return d.select(
         "payload_id", parsed.alias("parsed"),
@@ -95,7 +98,7 @@ def parsed_members(payloads: DataFrame) -> DataFrame:
 
 def with_defaults(payloads: DataFrame) -> DataFrame:
     """Parsed object bodies with the job's defaults applied to base, timestamp and rates."""
-    d = decode_payloads(distinct_payloads(payloads).where(F.col("http_status") == 200))
+    d = distinct_payloads(decode_payloads(payloads.where(F.col("http_status") == 200)))
     d = d.where(F.col("parsed"))
     n_entries = (F.when(F.col("rates_kind") == "object", F.size("rate_keys"))
                  .when(F.col("rates_kind") == "absent", F.lit(0)))
@@ -114,7 +117,7 @@ def _explode_entries(decoded: DataFrame, extra: list[str], missing_timestamp: st
 
 def exploded_entries(payloads: DataFrame) -> DataFrame:
     """One row per successful object body and distinct rates key (last value wins), unchecked."""
-    d = decode_payloads(distinct_payloads(payloads).where(F.col("http_status") == 200))
+    d = distinct_payloads(decode_payloads(payloads.where(F.col("http_status") == 200)))
     d = d.where(F.col("parsed") & (F.col("rates_kind") == "object"))
     return _explode_entries(d, ["payload_id"]).select(
         "payload_id", "currency", "rate_text", "base_currency", "timestamp", "rate_kind")

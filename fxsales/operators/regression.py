@@ -81,11 +81,11 @@ def fit_indexer(kept: DataFrame, handle_invalid: str = "error") -> StringIndexer
     per distinct status) reaches the driver. The model is the one
     ``StringIndexer(stringOrderType="frequencyDesc")`` fits.
     """
-    if kept.where(F.col("status").isNull()).limit(1).count() > 0 and handle_invalid == "error":
-        raise ValueError("status is null in a training row")
-    counts = kept.groupBy("status").agg(F.count("*").alias("n")).where(F.col("status").isNotNull())
+    counts = kept.groupBy("status").agg(F.count("*").alias("n"))
     labels = [r.status for r in counts.orderBy(F.col("n").desc(), F.col("status").asc()).collect()]
-    return StringIndexerModel.from_labels(labels, inputCol="status", outputCol="status_index",
+    if None in labels and handle_invalid == "error":
+        raise ValueError("status is null in a training row")
+    return StringIndexerModel.from_labels([s for s in labels if s is not None], inputCol="status", outputCol="status_index",
                                           handleInvalid=handle_invalid)
 
 

@@ -1,10 +1,9 @@
 """Sales reports over current order lines and the dimension tables.
 
 Aggregations run as partial (map-side) aggregates, so a customer or product
-with a large share of the lines is combined before the shuffle. Fixed-size
-dimensions are broadcast after a size check; growing ones are joined after the
-fact rows have been aggregated down to one row per dimension key wherever the
-report allows it.
+with a large share of the lines is combined before the shuffle. Spark broadcasts a
+dimension when its measured size allows; growing ones are joined after the fact rows
+have been aggregated down to one row per dimension key wherever the report allows it.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxsales.functions.columns import WATCHLIST, line_revenue, status_norm
-from fxsales.operators.joins import broadcast_if_small
 from fxsales.operators.order_lines import with_revenue
 
 
@@ -26,11 +24,11 @@ def _revenue() -> F.Column:
 
 
 def _calendar(calendar: DataFrame, *cols: str) -> DataFrame:
-    return broadcast_if_small(calendar.select(F.col("dateId").alias("orderDateId"), *cols))
+    return calendar.select(F.col("dateId").alias("orderDateId"), *cols)
 
 
 def _products(products: DataFrame, *cols: str) -> DataFrame:
-    return broadcast_if_small(products.select("productCode", *cols))
+    return products.select("productCode", *cols)
 
 
 def by_month(current: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -69,11 +67,11 @@ def yoy_growth(line_year: DataFrame) -> DataFrame:
 
 
 def by_office(current: DataFrame, employees: DataFrame, offices: DataFrame) -> DataFrame:
-    reps = broadcast_if_small(employees.select("employeeNumber", F.col("officeCode").alias("_rep_office")))
+    reps = employees.select("employeeNumber", F.col("officeCode").alias("_rep_office"))
     lines = with_revenue(current.drop("officeCode")).join(reps, "employeeNumber", "left")
     agg = lines.groupBy(F.col("_rep_office").alias("officeCode")).agg(
         F.count_distinct("customerNumber").alias("n_customers"), F.count("*").alias("n_lines"), _revenue())
-    office_cols = broadcast_if_small(offices.select("officeCode", "city", "country", "territory"))
+    office_cols = offices.select("officeCode", "city", "country", "territory")
     return agg.join(office_cols, "officeCode", "left").select(
         "officeCode", "city", "country", "territory", "n_customers", "n_lines", "revenue")
 
@@ -90,8 +88,10 @@ def top_customers(current: DataFrame, customers: DataFrame, n: int = 10) -> Data
     # At most n rows: ranking them needs no partitioning.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), F.col("customerNumber").asc())).cast("int"))
-    names = customers.select("customerNumber", "customerName", "country")
-    return (names.join(F.broadcast(ranked), "customerNumber", "right")
+    # The accounts are searched for the few numbers first, so a large account table is never shuffled.
+    names = customers.select("customerNumber", "customerName", "country").join(
+        F.broadcast(top.select("customerNumber")), "customerNumber", "left_semi")
+    return (ranked.join(names, "customerNumber", "left")
             .select("rank", "customerNumber", "customerName", "country", "n_orders", "revenue"))
 
 
@@ -155,10 +155,9 @@ def price_vs_msrp(current: DataFrame, products: DataFrame, calendar: DataFrame)
 def star_flatten(current: DataFrame, products: DataFrame, customers: DataFrame, employees: DataFrame,
                  offices: DataFrame, calendar: DataFrame) -> DataFrame:
     """One wide row per current line with its product, customer, rep, office and date attributes."""
-    reps = broadcast_if_small(employees.select("employeeNumber", F.col("lastName").alias("repLastName"),
-                                               F.col("officeCode").alias("repOfficeCode")))
-    offs = broadcast_if_small(offices.select(F.col("officeCode").alias("repOfficeCode"),
-                                             F.col("city").alias("officeCity"), "territory"))
+    reps = employees.select("employeeNumber", F.col("lastName").alias("repLastName"),
+                            F.col("officeCode").alias("repOfficeCode"))
+    offs = offices.select(F.col("officeCode").alias("repOfficeCode"), F.col("city").alias("officeCity"), "territory")
     custs = customers.select("customerNumber", "customerName", F.col("country").alias("customerCountry"))
     lines = (current.withColumn("revenue", line_revenue())
              .join(_products(products, "productName", "productLine"), "productCode", "left")

@@ -3,7 +3,7 @@ WITH cur AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY orderNumber, orderLineNumber
                                      ORDER BY landed_at DESC, source_file DESC,
-                                              productCode DESC NULLS LAST, customerNumber DESC NULLS LAST, employeeNumber DESC NULLS LAST, officeCode DESC NULLS LAST, orderDateId DESC NULLS LAST, requiredDateId DESC NULLS LAST, shippedDateId DESC NULLS LAST, quantityOrdered DESC NULLS LAST, priceEach DESC NULLS LAST, status DESC NULLS LAST) AS rn
+                                              customerNumber DESC NULLS LAST, orderDateId DESC NULLS LAST) AS rn
         FROM order_lines)
     WHERE rn = 1
 ), lines AS (

@@ -12,13 +12,13 @@ from fxsales.plans import rates as rate_plans
 from fxsales.sources import storage, tables
 
 
-def current(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of every order line."""
-    return ol.current_lines(tables.order_lines(spark, folder))
+def current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The current version of every order line, with the key and the named columns (default: all)."""
+    return ol.current_lines(tables.order_lines(spark, folder), list(columns) or None)
 
 
 def _totals(spark: SparkSession, folder: str) -> DataFrame:
-    return ol.order_totals(current(spark, folder))
+    return ol.order_totals(current(spark, folder, "customerNumber", "orderDateId", "quantityOrdered", "priceEach"))
 
 
 # ---------------------------------------------------------------- jobs that store tables
@@ -64,7 +64,8 @@ def order_lines_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_star_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Write the wide reporting table and read it back."""
-    wide = sr.star_flatten(current(spark, folder), tables.products(spark, folder),
+    lines = current(spark, folder, "productCode", "customerNumber", "employeeNumber", "orderDateId", "quantityOrdered", "priceEach")
+    wide = sr.star_flatten(lines, tables.products(spark, folder),
                            tables.customer_accounts(spark, folder), tables.employees(spark, folder),
                            tables.offices(spark, folder), tables.calendar_days(spark, folder))
     path = f"{storage.new_run_folder(spark, 'sales-star')}/order_lines_wide"
@@ -74,7 +75,8 @@ def sales_star_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     work = storage.new_run_folder(spark, "hierarchy")
-    return hierarchy.rollup(current(spark, folder), tables.employees(spark, folder), work)
+    lines = current(spark, folder, "employeeNumber", "quantityOrdered", "priceEach")
+    return hierarchy.rollup(lines, tables.employees(spark, folder), work)
 
 
 # ---------------------------------------------------------------- reports
@@ -88,60 +90,72 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.by_month(current(spark, folder), tables.calendar_days(spark, folder))
+    lines = current(spark, folder, "orderDateId", "quantityOrdered", "priceEach")
+    return sr.by_month(lines, tables.calendar_days(spark, folder))
 
 
 def sales_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.by_product_line(current(spark, folder), tables.products(spark, folder),
+    lines = current(spark, folder, "productCode", "orderDateId", "quantityOrdered", "priceEach")
+    return sr.by_product_line(lines, tables.products(spark, folder),
                               tables.calendar_days(spark, folder))
 
 
 def sales_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.yoy_growth(sr.product_line_year(current(spark, folder), tables.products(spark, folder),
+    lines = current(spark, folder, "productCode", "orderDateId", "quantityOrdered", "priceEach")
+    return sr.yoy_growth(sr.product_line_year(lines, tables.products(spark, folder),
                                               tables.calendar_days(spark, folder)))
 
 
 def sales_by_office(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.by_office(current(spark, folder), tables.employees(spark, folder), tables.offices(spark, folder))
+    lines = current(spark, folder, "customerNumber", "employeeNumber", "quantityOrdered", "priceEach")
+    return sr.by_office(lines, tables.employees(spark, folder), tables.offices(spark, folder))
 
 
 def sales_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.by_status(current(spark, folder))
+    return sr.by_status(current(spark, folder, "quantityOrdered", "priceEach", "status"))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.top_customers(current(spark, folder), tables.customer_accounts(spark, folder))
+    lines = current(spark, folder, "customerNumber", "quantityOrdered", "priceEach")
+    return sr.top_customers(lines, tables.customer_accounts(spark, folder))
 
 
 def top_products_per_line(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.top_products_per_line(current(spark, folder), tables.products(spark, folder))
+    lines = current(spark, folder, "productCode", "quantityOrdered", "priceEach")
+    return sr.top_products_per_line(lines, tables.products(spark, folder))
 
 
 def late_shipments(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.late_shipments(current(spark, folder))
+    lines = current(spark, folder, "customerNumber", "employeeNumber", "requiredDateId", "shippedDateId")
+    return sr.late_shipments(lines)
 
 
 def shipping_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.shipping_delay_stats(current(spark, folder), tables.calendar_days(spark, folder))
+    lines = current(spark, folder, "officeCode", "orderDateId", "requiredDateId", "shippedDateId")
+    return sr.shipping_delay_stats(lines, tables.calendar_days(spark, folder))
 
 
 def order_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return fulfilment.daily_backlog(current(spark, folder), tables.calendar_days(spark, folder))
+    lines = current(spark, folder, "orderDateId", "shippedDateId", "quantityOrdered", "priceEach", "status")
+    return fulfilment.daily_backlog(lines, tables.calendar_days(spark, folder))
 
 
 def product_stock_cover(spark: SparkSession, folder: str) -> DataFrame:
-    demand = storage.materialize(fulfilment.daily_demand(current(spark, folder)),
+    lines = current(spark, folder, "productCode", "orderDateId", "quantityOrdered", "status")
+    demand = storage.materialize(fulfilment.daily_demand(lines),
                                  storage.new_run_folder(spark, "stock-cover"), "demand")
     return fulfilment.stock_cover(demand, tables.products(spark, folder))
 
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.cube(current(spark, folder), tables.products(spark, folder), tables.customer_accounts(spark, folder),
+    lines = current(spark, folder, "productCode", "customerNumber", "orderDateId", "quantityOrdered", "priceEach")
+    return sr.cube(lines, tables.products(spark, folder), tables.customer_accounts(spark, folder),
                    tables.calendar_days(spark, folder))
 
 
 def price_vs_msrp(spark: SparkSession, folder: str) -> DataFrame:
-    return sr.price_vs_msrp(current(spark, folder), tables.products(spark, folder),
+    lines = current(spark, folder, "productCode", "orderDateId", "quantityOrdered", "priceEach")
+    return sr.price_vs_msrp(lines, tables.products(spark, folder),
                             tables.calendar_days(spark, folder))
 
 
@@ -159,7 +173,8 @@ def customer_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.cohorts(current(spark, folder), tables.calendar_days(spark, folder))
+    lines = current(spark, folder, "customerNumber", "orderDateId")
+    return customers.cohorts(lines, tables.calendar_days(spark, folder))
 
 
 def customer_name_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,11 +182,13 @@ def customer_name_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_credit_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.credit_exposure(current(spark, folder), tables.customer_accounts(spark, folder))
+    lines = current(spark, folder, "customerNumber", "quantityOrdered", "priceEach", "status")
+    return customers.credit_exposure(lines, tables.customer_accounts(spark, folder))
 
 
 def product_pairs(spark: SparkSession, folder: str, min_orders: int = 5) -> DataFrame:
-    return basket.product_pairs(current(spark, folder), storage.new_run_folder(spark, "product-pairs"), min_orders)
+    lines = current(spark, folder, "productCode")
+    return basket.product_pairs(lines, storage.new_run_folder(spark, "product-pairs"), min_orders)
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:

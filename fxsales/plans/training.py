@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fxsales.functions.columns import utc_day
 from fxsales.operators import regression as reg
-from fxsales.operators.joins import broadcast_if_small
 from fxsales.sources import storage, tables
 
 log = logging.getLogger(__name__)
@@ -70,14 +69,9 @@ def _kept(spark: SparkSession, folder: str) -> DataFrame:
     return reg.with_total(reg.kept_rows(tables.order_lines(spark, folder)))
 
 
-def _vocab(kept: DataFrame) -> DataFrame:
-    # One row per distinct status: adaptive execution broadcasts it from its measured size.
-    return reg.status_vocabulary(kept).select("status", "status_index")
-
-
 def _indexed(spark: SparkSession, folder: str) -> DataFrame:
     kept = _kept(spark, folder)
-    return kept.join(_vocab(kept), "status")
+    return reg.fit_indexer(kept).transform(kept)
 
 
 def _terms_frame(spark: SparkSession, terms: list[tuple[str, float]]) -> DataFrame:
@@ -115,13 +109,17 @@ def features_assemble(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def features_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    rows = _indexed(spark, folder).orderBy("orderNumber", "orderLineNumber", "landed_at").limit(n)
-    return rows.select("orderNumber", "orderLineNumber", "quantityOrdered", "priceEach", "status_index",
-                       "total_sales")
+    kept = _kept(spark, folder)
+    rows = kept.orderBy("orderNumber", "orderLineNumber", "landed_at").limit(n)
+    return reg.fit_indexer(kept).transform(rows).select(
+        "orderNumber", "orderLineNumber", "quantityOrdered", "priceEach", "status_index", "total_sales")
 
 
 def _fitted(spark: SparkSession, folder: str) -> tuple[reg.FittedModel, DataFrame]:
-    kept = reg.with_bucket(_kept(spark, folder))
+    kept = reg.with_bucket(_kept(spark, folder)).select("orderNumber", "orderLineNumber", "landed_at", "status",
+                                                        "quantityOrdered", "priceEach", reg.LABEL, "bucket")
+    # Read by the vocabulary, the fit and the scoring: stored once.
+    kept = storage.materialize(kept, storage.new_run_folder(spark, "linreg"), "kept")
     return reg.fit_sales_model(kept), kept
 
 
@@ -177,7 +175,7 @@ def sales_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def linreg_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
     """Separate two-feature regressions per product line, from per-line covariances."""
     kept = reg.with_bucket(_kept(spark, folder)).join(
-        broadcast_if_small(tables.products(spark, folder).select("productCode", "productLine")), "productCode")
+        tables.products(spark, folder).select("productCode", "productLine"), "productCode")
     q, p, y = F.col("quantityOrdered").cast("double"), F.col("priceEach"), F.col("total_sales")
     train = kept.where(F.col("bucket") < reg.TRAIN_SHARE)
     sums = train.groupBy("productLine").agg(
@@ -188,7 +186,7 @@ def linreg_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
         "productLine", "train_rows", "coef_quantity", "coef_price", "intercept")
     # One row per product line, used twice below: stored once.
     fits = storage.materialize(fits, storage.new_run_folder(spark, "linreg-by-line"), "fits")
-    test = kept.where(F.col("bucket") >= reg.TRAIN_SHARE).join(broadcast_if_small(fits), "productLine")
+    test = kept.where(F.col("bucket") >= reg.TRAIN_SHARE).join(fits, "productLine")
     pred = F.col("intercept") + F.col("coef_quantity") * q + F.col("coef_price") * p
     errors = test.groupBy("productLine").agg(F.count("*").alias("test_rows"),
                                              F.sqrt(F.avg(F.pow(y - pred, 2))).alias("rmse"))

@@ -8,6 +8,7 @@ by name.
 
 from __future__ import annotations
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from fxsales.operators.order_lines import ORDER_LINE_COLUMNS, current_lines
@@ -44,8 +45,23 @@ def publish(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, sql: str, row_limit: int = REPORT_ROW_LIMIT) -> DataFrame:
-    """Run a user's SQL over published tables and return at most ``row_limit`` rows."""
-    return spark.sql(sql).limit(row_limit)
+    """Run a user's query over published tables and return at most ``row_limit`` rows.
+
+    The text is placed where Spark's grammar takes a query only, so a statement that
+    would create, change or remove anything is a ``ParseException`` and has no effect.
+    """
+    return spark.sql(f"SELECT * FROM (\n{sql.rstrip().rstrip(';')}\n)").limit(row_limit)
+
+
+def answer_statements(spark: SparkSession, statements: list[str], row_limit: int = REPORT_ROW_LIMIT) -> DataFrame:
+    """Run users' statements in turn: per statement whether it was accepted and how many rows it returned."""
+    answers = []
+    for number, sql in enumerate(statements, 1):
+        try:
+            answers.append((number, True, run_sql(spark, sql, row_limit).count()))
+        except ParseException:
+            answers.append((number, False, None))
+    return spark.createDataFrame(answers, "statement_no int, accepted boolean, n_rows bigint")
 
 
 def warehouse_table(spark: SparkSession, folder: str) -> DataFrame:

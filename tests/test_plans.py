@@ -43,6 +43,27 @@ def test_scans_read_only_needed_columns(spark, tables_dir):
         assert {c.split()[0] for c in cols} <= {"customerNumber", "orderDateId"}
 
 
+def test_reports_on_current_lines_read_only_their_columns(spark, tables_dir):
+    scans = _scan_columns(_plan(sales.sales_by_month(spark, tables_dir)), "order_lines")
+    assert scans and all({c.split()[0] for c in cols} == {
+        "orderNumber", "orderLineNumber", "landed_at", "source_file", "orderDateId", "quantityOrdered", "priceEach"}
+        for cols in scans)
+
+
+def test_lines_are_not_shuffled_to_index_statuses(spark, tables_dir):
+    assert "Exchange" not in _plan(training.status_index(spark, tables_dir)).replace("Exchange RoundRobin", "")
+
+
+def test_user_sql_only_reads_and_is_capped(spark):
+    from fxsales.plans.warehouse import answer_statements, publish
+    publish(spark.range(6000), "cap_test")
+    statements = ["SELECT * FROM cap_test; ", "SELECT id FROM cap_test WHERE id < 7 -- few", "DROP TABLE cap_test",
+                  "SELECT 1); DROP TABLE cap_test; SELECT (1", "BEGIN DROP TABLE cap_test; END",
+                  "EXECUTE IMMEDIATE 'DROP TABLE cap_test'", "SELECT count(*) FROM cap_test"]
+    found = answer_statements(spark, statements).orderBy("statement_no").collect()
+    assert [r.n_rows for r in found] == [5000, 7, None, None, None, None, 1]
+
+
 def test_current_lines_reduce_before_the_shuffle(spark, tables_dir):
     plan = _plan(sales.order_totals(spark, tables_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
