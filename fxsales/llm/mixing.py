@@ -1,7 +1,7 @@
 """Mixing documents so that domains get target shares of the tokens.
 
 A document can belong to several domains to a degree. A naive Bayes classifier
-learns the domains from a labelled table: which of a fixed number of word buckets
+learns the domains from a labelled table: which words, known by their 64-bit hashes,
 are clearly more or less frequent in a domain's documents. It gives every
 document a posterior over the domains. Then each document gets a nonnegative
 rate, the number of times it should be used, such that the expected tokens per
@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from fxsales.llm.corpus import Workspace, documents
 from fxsales.sources.tables import read_table
 
-BUCKETS = 1 << 14
 LABELLED_ROWS = 20_000
 """The classifier learns from at most this many labelled documents, picked by a hash of their id."""
 WORDS_PER_DOMAIN = 32
-"""Only the buckets that tell most about a domain count; further ones mostly repeat what these say."""
+"""Only the words that tell most about a domain count; further ones mostly repeat what these say."""
 STEPS = 100
 TOLERANCE = 2e-4
 """Descent ends when a step moves no domain's tokens by more than this share of all tokens."""
@@ -41,58 +40,64 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+|[^\p{L}\s]+"), F.lit(0))
 
 
-def _buckets(words: Column) -> Column:
-    return F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _numbers(values: list) -> Column:
+def _numbers(values: list, kind: str = "double") -> Column:
     """A list of numbers as one constant."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+    return F.filter(F.split(F.lit(",".join(map(repr, values))), ","), lambda v: v != "").cast(f"array<{kind}>")
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> tuple[list[float], list[list[float]]]:
-    """Per domain the log score of a text without any word, and what each word bucket adds to it.
+def fit_domains(work: Workspace, docs: DataFrame, labels: DataFrame,
+                domains: list[str]) -> tuple[list[float], dict[int, list[float]]]:
+    """Per domain the log score of a text without any word, and what each telling word adds to it, by its hash.
 
     ``labels`` has ``doc_id`` and ``domain``; rows with a null or another domain
-    are ignored. What is collected has a fixed size: a number per bucket and domain.
+    are ignored. Words are counted and ranked by Spark, so what is collected has a
+    fixed size: the most telling words of each domain.
     """
     sample = (labels.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min("domain").alias("domain"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
-    seen = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select("domain", F.explode(F.concat(F.array(F.lit(-1)), _buckets(_words(F.col("text"))))).alias("bucket")))
-    counts = {r["bucket"]: r for r in seen.groupBy("bucket").agg(
-        *(F.count_if(F.col("domain") == d).alias(d) for d in domains)).collect()}
-    size = [counts[-1][d] if counts else 0 for d in domains]
+    words = F.array_distinct(_hashes(_words(F.col("text"))))
+    seen = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # a null stands for the document itself
+            .select("domain", F.explode(F.concat(F.array(F.lit(None).cast("long")), words)).alias("word")))
+    names = [f"n{k}" for k in range(len(domains))]
+    counts = work.store(seen.groupBy("word").agg(
+        *(F.count_if(F.col("domain") == d).alias(n) for d, n in zip(domains, names))), "words")
+    sizes = counts.where("word IS NULL").first()
+    size = [sizes[n] if sizes else 0 for n in names]
     total = max(1, sum(size))
     priors = [log((n + 0.5) / (total + 1)) for n in size]
-    ratios = [[0.0] * BUCKETS for _ in domains]
-    everywhere = {bucket: sum(row[d] for d in domains) for bucket, row in counts.items() if bucket >= 0}
-    for k, d in enumerate(domains):
-        def surprise(bucket: int) -> float:
-            expected = size[k] * everywhere[bucket] / total
-            return abs(counts[bucket][d] - expected) / (expected + 1) ** 0.5
-
-        for bucket in sorted(everywhere, key=lambda b: (-surprise(b), b))[:WORDS_PER_DOMAIN]:
-            here = (counts[bucket][d] + 0.5) / (size[k] + 1)
-            anywhere = (everywhere[bucket] + 0.5) / (total + 1)
+    ratios: dict[int, list[float]] = {}
+    everywhere = reduce(add, map(F.col, names))
+    for k, name in enumerate(names):
+        expected = everywhere * size[k] / total
+        surprise = F.abs(F.col(name) - expected) / F.sqrt(expected + 1)
+        for row in counts.where("word IS NOT NULL").orderBy(surprise.desc(), "word").limit(WORDS_PER_DOMAIN).collect():
+            here = (row[name] + 0.5) / (size[k] + 1)
+            anywhere = (sum(row[n] for n in names) + 0.5) / (total + 1)
             absent = log((1 - here) / (1 - anywhere))
             priors[k] += absent
-            ratios[k][bucket] = log(here / anywhere) - absent
+            ratios.setdefault(row["word"], [0.0] * len(domains))[k] = log(here / anywhere) - absent
     return priors, ratios
 
 
-def posteriors(docs: DataFrame, priors: list[float], ratios: list[list[float]]) -> DataFrame:
+def posteriors(docs: DataFrame, priors: list[float], ratios: dict[int, list[float]]) -> DataFrame:
     """``doc_id``, ``tokens`` (its number of words) and ``posterior``, an array in the order of the domains."""
+    telling = _numbers(list(ratios), "bigint")
     words = docs.select("doc_id", _words(F.col("text")).alias("words")).select(
-        "doc_id", F.size("words").cast("long").alias("tokens"), _buckets(F.col("words")).alias("buckets"))
+        "doc_id", F.size("words").cast("long").alias("tokens"),
+        F.transform(F.array_intersect(_hashes(F.col("words")), telling),
+                    lambda word: F.array_position(telling, word).cast("int") - 1).alias("places"))
 
-    def score(prior: float, ratio: list[float]) -> Column:
-        by_bucket = _numbers(ratio)
-        return F.aggregate("buckets", F.lit(prior), lambda total, bucket: total + F.get(by_bucket, bucket))
+    def score(k: int) -> Column:
+        by_place = _numbers([r[k] for r in ratios.values()])
+        return F.aggregate("places", F.lit(priors[k]), lambda total, place: total + F.get(by_place, place))
 
-    scores = words.select("doc_id", "tokens", *(score(*x).alias(f"s{k}") for k, x in enumerate(zip(priors, ratios))))
     names = [f"s{k}" for k in range(len(priors))]
+    scores = words.select("doc_id", "tokens", *(score(k).alias(n) for k, n in enumerate(names)))
     top = F.greatest(*names) if len(names) > 1 else F.col(names[0])
     scores = scores.select("doc_id", "tokens", *(F.exp(F.col(n) - top).alias(n) for n in names))
     return scores.select("doc_id", "tokens", F.array(*(F.col(n) / reduce(add, map(F.col, names)) for n in names)).alias("posterior"))
@@ -144,7 +149,7 @@ def mixing_rates(spark: SparkSession, docs: DataFrame, labels: DataFrame, target
     """
     names = list(targets)
     work = Workspace(spark, "mixing")
-    members = work.store(posteriors(docs, *fit_domains(docs, labels, names)), "posteriors")
+    members = work.store(posteriors(docs, *fit_domains(work, docs, labels, names)), "posteriors")
     alike = work.store(members.groupBy("posterior").agg(F.sum("tokens").alias("tokens")), "alike")
     gradients = fit_rates(alike, [targets[n] for n in names])
     return members.withColumn("rate", _rate(gradients)).select(

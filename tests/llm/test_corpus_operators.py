@@ -158,3 +158,15 @@ def test_mixing_reaches_targets(spark):
     total = found.agg(*(F.sum(F.col("rate") * F.col("tokens") * F.col("posterior")[d]).alias(d) for d in ("good", "bad"))).first()
     assert found.count() == len(docs) and found.where("rate < 0").isEmpty()
     assert abs(total.good / (total.good + total.bad) - 0.9) < 0.01
+
+
+def test_long_clean_documents_stay_in_the_mix(spark):
+    # made-up words; documents 0 to 39 are short and insulting, 40 to 239 short and clean, the last 40 long and clean
+    rng = np.random.default_rng(11)
+    words = lambda n: " ".join("".join(rng.choice(list("abcdefghijklmnop"), 7)) for _ in range(n))
+    insults = [f"insult{chr(97 + k)}" for k in range(20)]
+    docs = [(i, words(60) + " " + " ".join(insults if i < 40 else ["kind"] * 20), "en", 1) for i in range(240)]
+    docs += [(i, words(5000) + " kind", "en", 1) for i in range(240, 280)]
+    labels = spark.createDataFrame([(i, "toxic" if i < 40 else "sound") for i in range(240)], "doc_id long, domain string")
+    found = mixing.mixing_rates(spark, spark.createDataFrame(docs, DOCS), labels, {"sound": 1.0, "toxic": 0.0}).collect()
+    assert all(r.rate < 0.05 if r.doc_id < 40 else r.rate > 0.95 for r in found)
