@@ -26,7 +26,7 @@ from fxsales.sources.tables import read_table
 NEAREST = 20
 TREES = 24
 BITS = 48
-CANDIDATES = 0.6
+CANDIDATES = 1.0
 """Entries that all trees together must find, as a share of a block's vectors."""
 BLOCK = 8192
 SEED = 20

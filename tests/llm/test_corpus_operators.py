@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fxsales.llm import (exact_dedup, language_id, license_scan, mixing, near_dedup, quotations, repeated_passages,
                          sentencepiece_tokens, url_filter, vector_search)
+from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, lang string, size int"
 WORDS = "the quick brown fox jumps over a lazy dog while seven wizards mix strange potions in the old tower".split()
@@ -124,6 +125,20 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * total
 
 
+def test_nearest_embeddings_are_found(spark):
+    folder = data_dir("sf0.1")
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").orderBy("vec_id").collect()
+    ids, whole = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], dtype=float)
+    got = {}
+    for r in vector_search.embedding_neighbours(spark, folder).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q, found in got.items():
+        scores = np.where(ids == q, -np.inf, whole @ whole[ids == q][0])
+        hits += len(found & set(ids[np.argsort(-scores, kind="stable")[:20]].tolist()))
+    assert len(got) == sum(ids % 20 == 0) and hits >= 0.9 * 20 * len(got)
+
+
 def test_tokens_agree_and_round_trip(spark, rows):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
