@@ -1,20 +1,21 @@
 """Finding licence notices in documents by conditional compression.
 
 A notice compresses to almost nothing when the compressor already knows its text.
-A candidate block starts at the line of a cue word, the line before or the word's
-sentence, and has as many words as the template it is compared with. The block is compressed alone and with each template as a raw
-dictionary; templates are ranked by how much smaller that makes it. The best are
-then compared word by word, which tells apart notices that differ in a version or
-a condition only.
+A candidate block holds a cue word and has as many words as the template it is
+compared with; it may start at any word, so notices are found within a sentence
+too. Blocks that share too few words with the template are passed over. The others
+are compressed alone and with the template as a raw dictionary. Those that this
+makes much smaller are compared word by word, which tells apart notices that
+differ in a version or a condition only.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from itertools import islice
 
 import pandas as pd
 import zstandard
@@ -26,7 +27,6 @@ from fxsales.llm.license_notices import NOTICES
 
 CUES = re.compile(r"licen[sc]e|permission|redistribut", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.\-/]\w+)*")
-SENTENCE_END = re.compile(r"[.!?]\s+|\n\s*\n\s*")
 LEVEL = 19
 LEAST_REDUCTION = 0.25
 """Templates that save less of a block's compressed size are not compared by words."""
@@ -40,6 +40,7 @@ class Template:
     def __init__(self, license: str, text: str):
         self.license = license
         self.words = WORD.findall(text.lower())
+        self.most_changes = len(self.words) // 4
         dictionary = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False)
 
@@ -53,49 +54,54 @@ class Template:
         return missing, added
 
 
-def _starts(text: str, lines: list[int]) -> Iterator[list[int]]:
-    """Per cue word, where its notice may begin: at its line, the line before or its sentence."""
-    sentences = [0, *(m.end() for m in SENTENCE_END.finditer(text))]
-    tried = set()
-    for cue in CUES.finditer(text):
-        line = bisect_right(lines, cue.start()) - 1
-        starts = {lines[max(0, line - 1)], lines[line], sentences[bisect_right(sentences, cue.start()) - 1]} - tried
-        tried |= starts
-        if starts:
-            yield sorted(starts)
-
-
-def _judge(text: str, start: int, templates: list[Template]) -> Iterator[tuple]:
-    """The notices that the text from ``start`` on may be: template, saving, start, end, missing and added words."""
-    plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
-    found = list(islice(WORD.finditer(text, start), max(len(t.words) for t in templates)))
-    ranked = []
-    for template in templates if found else ():
-        words = found[:len(template.words)]
-        block = text[start:words[-1].end()].encode("utf-8", "replace")
-        saved = 1 - len(template.compressor.compress(block)) / len(plain.compress(block))
-        if saved >= LEAST_REDUCTION:
-            ranked.append((saved, template, words))
-    for saved, template, words in sorted(ranked, key=lambda r: -r[0]):
-        missing, added = template.difference([w.group().lower() for w in words])
-        if len(missing) + len(added) <= len(template.words) // 4:
-            yield template, saved, start, words[-1].end(), missing, added
+    def places(self, words: list[str], cues: list[int]) -> Iterator[int]:
+        """Where blocks with a word of ``cues`` start that share enough words with the template, in any order."""
+        size, start = len(self.words), 0
+        for cue in cues:
+            start = max(start, cue - size + 1)
+            lacking, shared = Counter(self.words), 0
+            for end in range(start, cue + size):
+                if end < len(words) and words[end] in lacking:
+                    shared += lacking[words[end]] > 0
+                    lacking[words[end]] -= 1
+                if end - start == size:
+                    if words[start] in lacking:
+                        lacking[words[start]] += 1
+                        shared -= lacking[words[start]] > 0
+                    start += 1
+                if end - start == size - 1 and size + min(size, len(words) - start) - 2 * shared <= self.most_changes:
+                    yield start
+            start = cue + 1
 
 
 def scan(text: str | None, templates: list[Template]) -> list[tuple]:
     """The notices of one text, by line: the template that fits best, its saving and the exact differences."""
     if not text or not any(cue in text.lower() for cue in ("licen", "permission", "redistribut")):
         return []
-    lines, found, covered = [0, *(m.end() for m in re.finditer("\n", text))], [], 0
-    for starts in _starts(text, lines):
-        judged = [j for start in starts if start >= covered for j in _judge(text, start, templates)]
-        if judged:
-            # differing in fewer words wins, then the longer notice, then the larger saving
-            template, saved, start, covered, missing, added = min(
-                judged, key=lambda j: (len(j[4]) + len(j[5]), -len(j[0].words), -j[1]))
-            found.append((bisect_right(lines, start), template.license, saved, not (missing or added),
-                          " ".join(missing), " ".join(added)))
-    return found
+    spans = [m.span() for m in WORD.finditer(text)]
+    words = [text[start:end].lower() for start, end in spans]
+    ends = [end for _, end in spans]
+    cues = sorted({bisect_right(ends, m.start()) for m in CUES.finditer(text)})
+    plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
+    judged = []
+    for template in templates:
+        for first in template.places(words, cues):
+            last = min(first + len(template.words), len(words))
+            block = text[spans[first][0]:ends[last - 1]].encode("utf-8", "replace")
+            saved = 1 - len(template.compressor.compress(block)) / len(plain.compress(block))
+            if saved < LEAST_REDUCTION:
+                continue
+            missing, added = template.difference(words[first:last])
+            if len(missing) + len(added) <= template.most_changes:
+                judged.append((len(missing) + len(added), first - last, -saved, first, last, template.license, missing, added))
+    # differing in fewer words wins, then the longer notice, then the larger saving; notices do not overlap
+    found, lines = {}, [0, *(m.end() for m in re.finditer("\n", text))]
+    taken = bytearray(len(words))
+    for changes, _, less, first, last, license, missing, added in sorted(judged):
+        if not any(taken[first:last]):
+            taken[first:last] = b"\1" * (last - first)
+            found[first] = (bisect_right(lines, spans[first][0]), license, -less, not changes, " ".join(missing), " ".join(added))
+    return [found[first] for first in sorted(found)]
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:

@@ -157,6 +157,21 @@ def test_license_notices(spark):
         [(2, "MPL-2.0", True)], [(1, "CC-BY-4.0", True)]]
 
 
+def test_license_notices_within_sentences_and_of_like_names():
+    templates = [license_scan.Template(name, text) for name, texts in license_scan.NOTICES.items() for text in texts]
+    gnu = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+           "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    both = "MIT License\n\n" + license_scan.NOTICES["MIT"][-1] + " and more. Other parts are licensed under CC BY 4.0, as said."
+    expected = {"This project is released under the MIT License.": [(1, "MIT", True)],
+                "All of it,\nwith its data, is licensed under the Apache License, Version 2.0, as ever": [(2, "Apache-2.0", True)],
+                gnu.format("library", "Lesser General"): [(1, "LGPL-3.0", True)],
+                gnu.format("program", "General"): [(1, "GPL-3.0", True)],
+                gnu.format("program", "Affero General"): [(1, "AGPL-3.0", True)],
+                both: [(3, "MIT", True), (3, "CC-BY-4.0", True)],
+                "You need a license and permission to drive here.": []}
+    assert {text: [(n[0], n[1], n[3]) for n in license_scan.scan(text, templates)] for text in expected} == expected
+
+
 def test_quotation_threads(spark):
     # messages made up for this test
     messages = [(1, 0, "a", "First thing\nSecond thing"), (1, 1, "b", "> first  THING\nYes"), (1, 2, "c", "> Second thing\nNo"),
