@@ -73,6 +73,15 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
                        & ((F.col("own") != F.col("value")) | (F.col("a") < F.col("b")))).select("a", "b")
 
 
+def _grouped(work: Workspace, rows: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint``, ``first`` (its smallest ``doc_id``) and ``component`` (the same number for all that are linked)."""
+    distinct = work.store(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
+    links = work.store(linked_fingerprints(distinct.select("fingerprint"), max_bits), "links")
+    groups = connected_components(work, links)
+    return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                 max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): its fingerprint and its group of near copies.
@@ -85,11 +94,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, shingle_words: int = SHING
     """
     work = Workspace(spark, "near-dedup")
     prints = work.store(docs.select("doc_id", _fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "prints")
-    distinct = work.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
-    links = work.store(linked_fingerprints(distinct.select("fingerprint"), max_bits), "links")
-    groups = connected_components(work, links)
-    labelled = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    labelled = _grouped(work, prints, max_bits)
     names = work.store(labelled.groupBy("component").agg(F.min("first").alias("component_id")), "names")
     named = work.store(labelled.join(names, "component").select("fingerprint", "component_id"), "named")
     return prints.join(named, "fingerprint").select(
@@ -97,9 +102,18 @@ def near_copies(spark: SparkSession, docs: DataFrame, shingle_words: int = SHING
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when each group of near copies keeps its smallest ``doc_id``."""
-    stay = (near_copies(spark, docs).where("doc_id <=> component_id").select(F.struct("doc_id").alias("_key")).distinct())
-    return (docs.withColumn("_key", F.struct("doc_id")).join(stay, "_key", "left_semi")
+    """One row of ``docs`` for each group of near copies: the one with the smallest ``doc_id``.
+
+    A null ``doc_id`` stays only if its group has no other. Rows are told apart by
+    ``doc_id`` and text, so ids that are null or repeat lose no other text.
+    """
+    work = Workspace(spark, "near-dedup")
+    key = F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    prints = work.store(docs.select(key.alias("_key"), _fingerprint(F.col("text"), SHINGLE_WORDS).alias("fingerprint")), "prints")
+    groups = _grouped(work, prints.select("_key.doc_id", "fingerprint"), MAX_BITS).select("fingerprint", "component")
+    stay = (prints.join(groups, "fingerprint").groupBy("component")
+            .agg(F.min(F.struct(F.col("_key.doc_id").isNull().alias("unnamed"), "_key")).alias("first")).select("first._key"))
+    return (docs.withColumn("_key", key).join(work.store(stay, "stay"), "_key", "left_semi")
             .dropDuplicates(["_key"]).drop("_key"))
 
 

@@ -59,6 +59,15 @@ def test_near_copies(spark, rows):
     assert component[1] == component[2] == 1 and component[5] == component[6] == 5 and component[4] == 3
 
 
+def test_documents_with_null_or_repeated_ids_stay_unless_near_copies(spark):
+    texts = [" ".join(f"{w}{seed}" for w in prose(seed, 300).split()) for seed in range(6)]  # made up, all different
+    data = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (1, texts[2]), (2, texts[3]), (2, texts[4]), (2, texts[1] + " end"),
+            (3, texts[4]), (4, texts[5]), (4, texts[5]), (5, None), (None, "")]
+    kept = near_dedup.without_near_copies(spark, spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(None, texts[0]), (2, texts[1] + " end"), (1, texts[2]), (2, texts[3]), (2, texts[4]), (4, texts[5]), (5, None)], key=str)
+
+
 def test_linked_fingerprints_match_all_pairs(spark):
     rng = np.random.default_rng(7)
     values = {int(v) for v in rng.integers(-2**63, 2**63 - 1, 40)}
