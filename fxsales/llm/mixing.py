@@ -139,17 +139,20 @@ def fit_rates(members: DataFrame, targets: list[float]) -> list[list[float]]:
     return gradients
 
 
-def mixing_rates(spark: SparkSession, docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mixing_rates(spark: SparkSession, docs: DataFrame, labels: DataFrame, targets: dict[str, float],
+                 key: Column | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, tokens, posterior`` (a map by domain) and ``rate``.
 
     ``labels`` (``doc_id``, ``domain``) need not cover all documents; without any
     label all domains are equally likely. A null text counts as empty: it has no
     tokens, and its posterior is the domains' prior. Repeated rows get the same
-    rate; other columns are not read.
+    rate; other columns are not read. With ``key`` the rows are named by it
+    instead of their ``doc_id``.
     """
     names = list(targets)
     work = Workspace(spark, "mixing")
-    members = work.store(posteriors(docs, *fit_domains(work, docs, labels, names)), "posteriors")
+    named = docs if key is None else docs.select(key.alias("doc_id"), "text")
+    members = work.store(posteriors(named, *fit_domains(work, docs, labels, names)), "posteriors")
     alike = work.store(members.groupBy("posterior").agg(F.sum("tokens").alias("tokens")), "alike")
     gradients = fit_rates(alike, [targets[n] for n in names])
     return members.withColumn("rate", _rate(gradients)).select(
@@ -168,11 +171,16 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """The rows of ``docs`` drawn at their rates, each once at most.
+    """The rows of ``docs``, each as often as its rate says.
 
-    A document stays if its rate exceeds a number between 0 and 1 that depends
-    on its ``doc_id`` alone; so a rate of 1 or more always keeps it.
+    A rate of 2.3 gives two rows, and a third if 0.3 exceeds a number between 0
+    and 1 that depends on the row's ``doc_id`` and text alone. Of rows that repeat
+    both, all get the same number.
     """
+    key = F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
     draw = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    stay = mixing_rates(spark, docs, labels, targets).where(F.col("rate") > draw).select(F.struct("doc_id").alias("_key"))
-    return docs.withColumn("_key", F.struct("doc_id")).join(stay, "_key", "left_semi").drop("_key")
+    times = (mixing_rates(spark, docs, labels, targets, key)
+             .select(F.col("doc_id").alias("_key"), F.ceil(F.col("rate") - draw).cast("int").alias("_times"))
+             .where("_times > 0").dropDuplicates(["_key"]))
+    return (docs.withColumn("_key", key).join(times, "_key")
+            .select(*docs.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("_time")).drop("_time"))

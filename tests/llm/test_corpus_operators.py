@@ -209,3 +209,17 @@ def test_long_clean_documents_stay_in_the_mix(spark):
     labels = spark.createDataFrame([(i, "toxic" if i < 40 else "sound") for i in range(240)], "doc_id long, domain string")
     found = mixing.mixing_rates(spark, spark.createDataFrame(docs, DOCS), labels, {"sound": 1.0, "toxic": 0.0}).collect()
     assert all(r.rate < 0.05 if r.doc_id < 40 else r.rate > 0.95 for r in found)
+
+
+def test_mixed_rows_reach_targets_of_rare_domains(spark):
+    # made-up texts; 3 in 100 are bad where 12 are wanted, some ids are null
+    docs = [(i if i % 7 else None, prose(i, 20) + (" !! ??" if i % 33 == 0 else " fine thing"), "en", i) for i in range(1, 2000)]
+    labels = spark.createDataFrame([(i, "bad" if i % 33 == 0 else "good") for i in range(1, 1000) if i % 7], "doc_id long, domain string")
+    found = mixing.mixed(spark, spark.createDataFrame(docs, DOCS), labels, {"good": 0.88, "bad": 0.12}).collect()
+    bad = sum(r.size % 33 == 0 for r in found)
+    assert abs(bad / len(found) - 0.12) < 0.02 and len({r.size for r in found}) > 1900
+    insults = [(None, prose(i, 20) + (" you idiot" if i % 2 else " my friend"), "en", i) for i in range(200)]
+    known = spark.createDataFrame([(i, t, "en", i) for i, (_, t, *_) in enumerate(insults)] + [(None, t, "en", i) for _, t, _, i in insults], DOCS)
+    labels = spark.createDataFrame([(i, "toxic" if i % 2 else "sound") for i in range(200)], "doc_id long, domain string")
+    kept = mixing.mixed(spark, known, labels, {"sound": 1.0, "toxic": 0.0}).collect()
+    assert len(kept) > 180 and sum("idiot" in r.text for r in kept) < 10
