@@ -35,7 +35,7 @@ ANCHOR = 32
 BLOCK = 1 << 22
 """Bytes of text that a task sorts at a time; longer texts are cut, with an overlap."""
 
-RUN = "key long, digest int, doc long, row long, start int, end int, copy boolean, mixed boolean"
+RUN = "key long, digest long, doc long, row long, start int, end int, copy boolean, mixed boolean"
 STRING = "key long, digest int, doc long, row long, start int, copy boolean"
 
 
@@ -93,7 +93,7 @@ def _join(pieces: list[tuple]) -> tuple[bytes, HashedText, np.ndarray, np.ndarra
 
 def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())],
-                    dtype=np.uint64).astype(np.uint32).view(np.int32)
+                    dtype=np.uint64).view(np.int64)
 
 
 def _rows(pieces: list[tuple], piece: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray,
@@ -140,7 +140,7 @@ def _find_strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 found.append(np.arange(low, high + 1) - at + offset)
         starts = np.unique(np.concatenate(found))
         if len(starts):
-            key, digest = text.window_hashes(LENGTH)[starts].view(np.int64), _digests(data, starts, starts + LENGTH)
+            key, digest = text.window_hashes(LENGTH)[starts].view(np.int64), _digests(data, starts, starts + LENGTH).astype(np.int32)
             copy = pd.DataFrame({"key": key, "digest": digest}).duplicated().to_numpy()
             yield _rows(pieces, piece, offsets, starts, starts + LENGTH, digest=digest, copy=copy,
                         key=np.where(copy, key + starts, key))[_names(STRING)]

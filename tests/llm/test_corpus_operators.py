@@ -95,6 +95,12 @@ def test_repeated_passages(spark, rows, monkeypatch):
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in found)
 
 
+def test_different_runs_have_different_digests():
+    starts = np.arange(0, 8 * 300_000, 8)
+    digests = repeated_passages._digests(np.arange(300_000, dtype="<u8").tobytes(), starts, starts + 8)
+    assert len(np.unique(digests)) == len(starts)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", None, "block")],
                                   "host string, path string, verdict string")
