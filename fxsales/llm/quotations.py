@@ -3,7 +3,8 @@
 Messages often quote what they answer: lines that start with ``>``, once per level.
 A line at the first level comes from the message answered, so the hashes of quoted
 lines, normalised for case and spacing, are joined to the lines that messages say
-themselves. The message that most quoted lines come from is the parent. Following
+themselves. The message that most quoted lines come from is the parent. If no line
+of the first level is found, the next deeper level that is found counts. Following
 parents gives each message its thread and depth, and its quotes can be dropped.
 """
 
@@ -47,17 +48,16 @@ def link_quotations(spark: SparkSession, messages: DataFrame) -> DataFrame:
     unique = work.store(unique, "messages")
     lines = unique.select("conv_id", "turn", F.explode("lines").alias("line")).select(
         "conv_id", "turn", quote_level(F.col("line")).alias("level"), _spoken(F.col("line")).alias("said"))
-    lines = lines.where("said != '' AND level <= 1").withColumn("passage", F.sha2("said", 256)).drop("said")
-    quoted = lines.where("level = 1").select("conv_id", "passage", "turn").distinct()
+    lines = lines.where("said != ''").withColumn("passage", F.sha2("said", 256)).drop("said")
+    quoted = lines.where("level > 0").select("conv_id", "passage", "turn", "level").distinct()
     sources = lines.where("level = 0").select("conv_id", "passage", F.col("turn").alias("source")).distinct()
     # the latest earlier source of each quoted line, found by one ordered pass over a passage's uses
-    uses = quoted.select("conv_id", "passage", "turn", F.lit(0).alias("said")).union(
-        sources.select("conv_id", "passage", "source", F.lit(1)))
-    spot = Window.partitionBy("conv_id", "passage").orderBy("turn", "said").rowsBetween(Window.unboundedPreceding, -1)
-    origin = uses.withColumn("source", F.max(F.when(F.col("said") == 1, F.col("turn"))).over(spot)).where(
-        "said = 0 AND source IS NOT NULL")
-    parents = (origin.groupBy("conv_id", "turn", "source").count().groupBy("conv_id", "turn")
-               .agg(F.max(F.struct("count", "source")).alias("best")).select("conv_id", "turn", F.col("best.source").alias("parent")))
+    uses = quoted.union(sources.select("conv_id", "passage", "source", F.lit(0)))
+    spot = Window.partitionBy("conv_id", "passage").orderBy("turn", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    origin = uses.withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(spot)).where(
+        "level > 0 AND source IS NOT NULL")
+    parents = (origin.groupBy("conv_id", "turn", "level", "source").count().groupBy("conv_id", "turn")
+               .agg(F.max(F.struct(-F.col("level"), "count", "source")).alias("best")).select("conv_id", "turn", F.col("best.source").alias("parent")))
     own = F.array_join(F.filter("lines", lambda line: quote_level(line) == 0), "\n")
     replies = work.store(unique.join(parents, ["conv_id", "turn"], "left")
                          .select("conv_id", "turn", "role", "parent", F.trim(own).alias("text")), "replies")

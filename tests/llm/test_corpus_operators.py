@@ -196,6 +196,14 @@ def test_quotation_threads(spark):
         (0, None, 0, 0, "First thing\nSecond thing"), (1, 0, 0, 1, "Yes"), (2, 0, 0, 1, "No"), (3, 1, 0, 2, "Why"), (4, None, 4, 0, "")]
 
 
+def test_replies_to_missing_messages_join_the_thread_they_quote_deeper(spark):
+    # messages made up for this test; the one that says "Gone" is missing
+    messages = [(1, 0, "a", "First thing"), (1, 2, "a", ">> First thing\n> Gone\nWhy"), (1, 3, "b", ">>> First thing\n> Why\nSo")]
+    found = quotations.link_quotations(spark, spark.createDataFrame(messages, "conv_id long, turn int, role string, text string"))
+    assert [tuple(r) for r in found.select("turn", "parent", "thread", "depth").orderBy("turn").collect()] == [
+        (0, None, 0, 0), (2, 0, 0, 1), (3, 2, 0, 2)]
+
+
 def test_mixing_reaches_targets(spark):
     docs = [(i, prose(i, 20) + (" !!" if i % 3 == 0 else " fine"), "en", 1) for i in range(300)] + [(None, None, None, 1)]
     labels = spark.createDataFrame([(i, "bad" if i % 3 == 0 else "good") for i in range(200)], "doc_id long, domain string")
