@@ -25,6 +25,19 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
 
 
+def columns_but(df: DataFrame, *left_out: str) -> list[Column]:
+    """The columns of ``df``, but for those named; names are compared as Spark does, whatever their case."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns if c.lower() not in left_out]
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 class Workspace:
     """Tables that one run of a job writes to the cluster's shared storage and reads back."""
 

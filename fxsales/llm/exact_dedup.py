@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsales.llm.corpus import Workspace, ascii_lower, documents
+from fxsales.llm.corpus import Workspace, ascii_lower, columns_but, documents, unused_name
 
 CHUNK = r"(?s).{512,8191}?[.!?\n]\s*(?=[a-m])|.{1,8192}"
 """A chunk ends after a sentence end before one of a to m, or at 8,192 characters."""
@@ -65,10 +65,10 @@ def _identifiers_verified(chunks: DataFrame, identifier: Callable[[Column, int],
 
 def without_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, that stay by :func:`exact_copies`."""
+    name = unused_name(docs, "key")
     key = F.struct("doc_id", F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256))
-    stay = exact_copies(spark, docs).where("kept").select(F.struct("doc_id", "text_sha256").alias("_key"))
-    return (docs.withColumn("_key", key).join(stay, "_key", "left_semi")
-            .dropDuplicates(["_key"]).drop("_key"))
+    stay = exact_copies(spark, docs).where("kept").select(F.struct("doc_id", "text_sha256").alias(name))
+    return docs.select("*", key.alias(name)).join(stay, name, "left_semi").dropDuplicates([name]).select(*columns_but(docs))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

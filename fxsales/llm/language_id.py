@@ -10,14 +10,13 @@ prototype has the largest cosine with its profile.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsales.llm.corpus import documents
+from fxsales.llm.corpus import columns_but, documents, unused_name
 
 DIMENSIONS = 512
 UNDETERMINED = "und"
@@ -25,44 +24,39 @@ _SLICE = 1 << 20  # characters profiled at a time
 _GAP = 0  # stands for whatever is between two words
 
 
-@cache
-def _is_letter() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(0x110000)])
-
-
-@cache
-def _letter_vector(code: int) -> np.ndarray:
-    """The vector of a character, the same in every task."""
-    bits = np.random.Generator(np.random.PCG64(code)).integers(0, 2, DIMENSIONS, dtype=np.int8)
-    return 2 * bits - 1
-
-
-def _trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct trigrams of a text's lower-case letters, packed into integers, and their counts.
-
-    Each run of other characters, and each end of the text, counts as one gap.
-    """
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
-    codes = np.where(_is_letter()[codes], codes, _GAP).astype(np.int64)
-    codes = codes[np.concatenate(([True], (codes[1:] != _GAP) | (codes[:-1] != _GAP)))]
-    return np.unique((codes[:-2] << 42) | (codes[1:-1] << 21) | codes[2:], return_counts=True)
-
-
-def _trigram_vector(packed: int) -> np.ndarray:
-    letter = (1 << 21) - 1
-    return (np.roll(_letter_vector(packed >> 42), 2) * np.roll(_letter_vector(packed >> 21 & letter), 1)
-            * _letter_vector(packed & letter))
-
-
 class _Bundler:
     """Adds up trigram vectors; keeps the vectors met so far, up to a bound."""
 
     KEPT = 1 << 15
 
     def __init__(self) -> None:
+        self.is_letter = np.array([chr(c).isalpha() for c in range(0x110000)])
+        self.letters: dict[int, np.ndarray] = {}
         self.vectors = np.empty((1 << 12, DIMENSIONS), dtype=np.float32)
         self._forget()
 
+    def trigrams(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct trigrams of a text's lower-case letters, packed into integers, and their counts.
+
+        Each run of other characters, and each end of the text, counts as one gap.
+        """
+        codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
+        codes = np.where(self.is_letter[codes], codes, _GAP).astype(np.int64)
+        codes = codes[np.concatenate(([True], (codes[1:] != _GAP) | (codes[:-1] != _GAP)))]
+        return np.unique((codes[:-2] << 42) | (codes[1:-1] << 21) | codes[2:], return_counts=True)
+
+    def _letter(self, code: int) -> np.ndarray:
+        """The vector of a character, the same in every task."""
+        if code not in self.letters:
+            bits = np.random.Generator(np.random.PCG64(code)).integers(0, 2, DIMENSIONS, dtype=np.int8)
+            self.letters[code] = 2 * bits - 1
+        return self.letters[code]
+
+    def _trigram(self, packed: int) -> np.ndarray:
+        letter = (1 << 21) - 1
+        return (np.roll(self._letter(packed >> 42), 2) * np.roll(self._letter(packed >> 21 & letter), 1)
+                * self._letter(packed & letter))
+
     def _forget(self) -> None:
         self.packed = np.empty(0, dtype=np.int64)  # sorted
         self.rows = np.empty(0, dtype=np.int64)  # their places in ``vectors``
@@ -85,7 +79,7 @@ class _Bundler:
             while used + len(new) > len(self.vectors):
                 self.vectors = np.concatenate((self.vectors, np.empty_like(self.vectors)))
             for i, p in enumerate(new.tolist()):
-                self.vectors[used + i] = _trigram_vector(p)
+                self.vectors[used + i] = self._trigram(p)
             at = np.searchsorted(self.packed, new)
             self.packed = np.insert(self.packed, at, new)
             self.rows = np.insert(self.rows, at, np.arange(used, used + len(new)))
@@ -95,7 +89,7 @@ class _Bundler:
         """The profile of a text, or None if it has no letter."""
         total = None
         for at in range(0, len(text), _SLICE):
-            packed, counts = _trigrams(text[at:at + _SLICE])
+            packed, counts = self.trigrams(text[at:at + _SLICE])
             if len(packed):
                 total = self.bundle(packed, counts) + (0 if total is None else total)
         return total
@@ -119,7 +113,7 @@ def fit_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
         for frame in frames:
             for text, lang in zip(frame["text"], frame["lang"]):
                 for at in range(0, len(text), _SLICE):
-                    waiting.setdefault(lang, []).append(_trigrams(text[at:at + _SLICE]))
+                    waiting.setdefault(lang, []).append(bundler.trigrams(text[at:at + _SLICE]))
                 if len(waiting.get(lang, ())) >= 1000:
                     settle(lang)
         for lang in list(waiting):
@@ -146,7 +140,8 @@ def predict_language(texts: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
     ``score`` is the cosine with the chosen prototype, at least 0; equal cosines
     go to the alphabetically first language. A null text, one without letters,
     or an empty set of prototypes gives ``und`` with score 0. Whole texts count,
-    in slices of a bounded size.
+    in slices of a bounded size. Columns that are already called ``lang_pred`` or
+    ``score`` are replaced.
     """
     names = sorted(prototypes)
     matrix = np.stack([prototypes[n] for n in names]) if names else np.zeros((1, DIMENSIONS), dtype=np.float32)
@@ -166,8 +161,8 @@ def predict_language(texts: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
                 found.append((names[best], min(1.0, max(0.0, float(cosines[best])))))
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    others = [c for c in texts.columns if c != "text"]
-    return texts.select(*others, predict("text").alias("_language")).select(*others, "_language.*")
+    others, found = columns_but(texts, "text", "lang_pred", "score"), unused_name(texts, "found")
+    return texts.select(*others, predict("text").alias(found)).select(*others, f"{found}.*")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -191,7 +186,7 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     prototypes = fit_prototypes(docs)
     if not prototypes:
         return docs
-    judged = predict_language(docs.withColumn("_text", F.col("text")), prototypes)
-    return (judged.where(F.col("lang_pred") != UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred"))
-            .withColumn("text", F.col("_text")).select(*docs.columns))
+    judged = predict_language(docs.select(F.struct(*columns_but(docs)).alias("document"), "text"), prototypes)
+    known = judged.where(F.col("lang_pred") != UNDETERMINED).select("document.*", F.col("lang_pred").alias(unused_name(docs, "found")))
+    lang = F.coalesce("lang", known.columns[-1])
+    return known.withColumn("lang", lang).select(*columns_but(docs))

@@ -20,7 +20,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsales.llm.corpus import Workspace, documents
+from fxsales.llm.corpus import Workspace, columns_but, documents
 from fxsales.sources.tables import read_table
 
 LABELLED_ROWS = 20_000
@@ -180,7 +180,7 @@ def mixed(spark: SparkSession, docs: DataFrame, labels: DataFrame, targets: dict
     key = F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
     draw = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     times = (mixing_rates(spark, docs, labels, targets, key)
-             .select(F.col("doc_id").alias("_key"), F.ceil(F.col("rate") - draw).cast("int").alias("_times"))
-             .where("_times > 0").dropDuplicates(["_key"]))
-    return (docs.withColumn("_key", key).join(times, "_key")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("_time")).drop("_time"))
+             .select(F.col("doc_id").alias("key"), F.ceil(F.col("rate") - draw).cast("int").alias("times"))
+             .where("times > 0").dropDuplicates(["key"]))
+    rows = docs.select(F.struct(*columns_but(docs)).alias("document"), key.alias("key"))
+    return rows.join(times, "key").select("document", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("document.*")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxsales.llm.components import connected_components
-from fxsales.llm.corpus import Workspace, documents
+from fxsales.llm.corpus import Workspace, columns_but, documents, unused_name
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -113,8 +113,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     groups = _grouped(work, prints.select("_key.doc_id", "fingerprint"), MAX_BITS).select("fingerprint", "component")
     stay = (prints.join(groups, "fingerprint").groupBy("component")
             .agg(F.min(F.struct(F.col("_key.doc_id").isNull().alias("unnamed"), "_key")).alias("first")).select("first._key"))
-    return (docs.withColumn("_key", key).join(work.store(stay, "stay"), "_key", "left_semi")
-            .dropDuplicates(["_key"]).drop("_key"))
+    name = unused_name(docs, "key")
+    stay = work.store(stay, "stay").toDF(name)
+    return docs.select("*", key.alias(name)).join(stay, name, "left_semi").dropDuplicates([name]).select(*columns_but(docs))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
