@@ -28,8 +28,8 @@ from fxsales.llm.corpus import columns_but, documents, unused_name
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 THREADS = 2
-_BATCH = 1 << 21  # characters encoded at a time
-_WORDS = 1 << 14  # distinct words encoded at a time
+_BATCH = 1 << 18  # characters encoded at a time
+_WORDS = 1 << 11  # distinct words encoded at a time
 _KEPT = 1 << 18  # words whose tokens are kept for later batches
 
 
