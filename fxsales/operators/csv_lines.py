@@ -24,8 +24,9 @@ CSV_TYPES = {"orderNumber": "bigint", "orderLineNumber": "int", "productCode": "
              "requiredDateId": "int", "shippedDateId": "int", "quantityOrdered": "int", "priceEach": "double",
              "status": "string"}
 LANDED_COLUMNS = ["file_name", "line_no"] + CSV_COLUMNS
-# Commas that are followed by an even number of double quotes lie outside quotes.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: plain text and quoted parts; a quote that is never closed reaches to the line's end.
+# Nothing matched is given back, so the time is proportional to the line's length and the stack stays flat.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def cleaned_line(line: str | Column = "line") -> Column:
@@ -34,18 +35,19 @@ def cleaned_line(line: str | Column = "line") -> Column:
 
 
 def _strip_quotes(field: Column) -> Column:
-    unquoted = F.regexp_replace(field, r'^"(.*)"$', "$1")
-    return F.when(field.rlike(r'^".*"$'), F.regexp_replace(unquoted, '""', '"')).otherwise(field)
+    quoted = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
+    return F.when(quoted, F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields: split on commas outside double quotes, quotes stripped."""
-    return F.transform(F.split(line, _SPLIT_OUTSIDE_QUOTES, -1), _strip_quotes)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), _strip_quotes)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Cleaned data lines with their fields (empty lines and header lines removed)."""
-    clean = lines.select("file_name", "line_no", cleaned_line().alias("text"))
+    known = [c for c in ["file_modified_at"] if c in lines.columns]
+    clean = lines.select("file_name", "line_no", *known, cleaned_line().alias("text"))
     clean = clean.where((F.col("text") != "") & (F.col("text") != HEADER_LINE))
     return clean.withColumn("fields", split_fields(F.col("text")))
 
@@ -72,17 +74,19 @@ def with_typed_fields(rows: DataFrame) -> DataFrame:
     return rows.select("*", *typed, F.array_compact(F.array(*bad)).alias("bad_fields"))
 
 
-def parse_landed(lines: DataFrame) -> DataFrame:
+def parse_landed(lines: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Typed rows of all data lines with ``reason`` (null when the line loads).
 
-    A line loads when it has exactly 12 fields and every non-empty field
-    parses as its column's type.
+    A line loads when it has exactly 12 fields, every non-empty field parses as
+    its column's type, and no ``required`` column is empty.
     """
     rows = with_typed_fields(data_lines(lines))
     n = F.size("fields")
     reason = (F.when(n < len(CSV_COLUMNS), F.lit("missing_fields"))
               .when(n > len(CSV_COLUMNS), F.lit("extra_fields"))
               .when(F.size("bad_fields") > 0, F.concat(F.lit("unparseable:"), F.array_join("bad_fields", ","))))
+    for name in required or []:
+        reason = F.coalesce(reason, F.when(F.col(name).isNull(), F.lit(f"empty:{name}")))
     return rows.withColumn("reason", reason)
 
 

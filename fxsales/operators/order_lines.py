@@ -2,8 +2,8 @@
 
 Landed files may repeat a line exactly, or deliver a newer version of it in a
 later file. The *current* version of a line (orderNumber, orderLineNumber) is
-the one with the latest ``landed_at``, ties to the greatest ``source_file``.
-Choosing a maximum makes merging order-independent and idempotent.
+the one with the latest ``landed_at``, ties to the greatest ``source_file``, then to
+the greatest ``line_no`` where lines have one. Choosing a maximum makes merging order-independent and idempotent.
 """
 
 from __future__ import annotations
@@ -36,17 +36,19 @@ def current_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFra
     """
     if columns is not None:
         lines = lines.select(*LINE_KEY, "landed_at", "source_file", *columns)
+    newest = ["landed_at", "source_file", *(c for c in ["line_no"] if c in lines.columns)]
     ties = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
-    order = [F.col(c).desc_nulls_last() for c in ["landed_at", "source_file"] + ties]
+    order = [F.col(c).desc_nulls_last() for c in newest + ties]
     w = Window.partitionBy(*LINE_KEY).orderBy(*order)
     return lines.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
 def merge_current(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of landed lines into a stored current-state table."""
-    rows = batch.select(*ORDER_LINE_COLUMNS)
+    """Merge a batch of landed lines into the stored current lines; a missing ``line_no`` is null."""
+    rows = batch if "line_no" in batch.columns else batch.withColumn("line_no", F.lit(None).cast("int"))
+    rows = rows.select(*ORDER_LINE_COLUMNS, "line_no")
     if stored is not None:
-        rows = stored.select(*ORDER_LINE_COLUMNS).unionByName(rows)
+        rows = stored.unionByName(rows)
     return current_lines(rows)
 
 

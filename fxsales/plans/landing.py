@@ -16,6 +16,8 @@ commits it with one marker file: readers see the old table or the new one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,14 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame | None:
     return _read_part(spark, version, "files") if version else None
 
 
-def land_batch(lines: DataFrame, root: str, batch_id: int, writer: str = "batch") -> None:
+def land_batch(lines: DataFrame, root: str, batch_id: int, writer: str = "batch", required: list[str] | None = None,
+               before_commit: Callable[[DataFrame], None] | None = None) -> None:
     """Land the files of ``lines`` not landed before into the current version of the table.
 
     ``batch_id`` numbers the batches of one ``writer``; only a rerun repeats a number.
+    Lines with an empty ``required`` column are quarantined too. The files count as
+    landed only after ``before_commit`` has dealt with their parsed rows, so that a
+    run which fails there takes them again.
     """
     batch = f"{writer}-{batch_id}"
     spark = lines.sparkSession
@@ -51,10 +57,28 @@ def land_batch(lines: DataFrame, root: str, batch_id: int, writer: str = "batch"
         # Only earlier batches count: a rerun of this batch must see its own files as new.
         done = done.where(F.col("batch_id") != batch).select("file_name")
         lines = lines.join(done, "file_name", "left_anti")
-    parsed = storage.materialize(cl.parse_landed(lines), f"{version}/_work", f"batch_id={batch}")
-    cl.loaded_rows(parsed).write.mode("overwrite").parquet(f"{version}/rows/batch_id={batch}")
-    cl.rejected_lines(parsed).write.mode("overwrite").parquet(f"{version}/quarantine/batch_id={batch}")
-    lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{version}/files/batch_id={batch}")
+    _write_parts(lines, version, batch, required, before_commit)
+
+
+def _write_parts(lines: DataFrame, version: str, batch: str, required: list[str] | None = None,
+                 before_commit: Callable[[DataFrame], None] | None = None) -> None:
+    with storage.temporary_folder(lines.sparkSession, "landing") as work:
+        parsed = storage.materialize(cl.parse_landed(lines, required), work, "parsed")
+        cl.loaded_rows(parsed).write.mode("overwrite").parquet(f"{version}/rows/batch_id={batch}")
+        cl.rejected_lines(parsed).write.mode("overwrite").parquet(f"{version}/quarantine/batch_id={batch}")
+        if before_commit:
+            before_commit(parsed.where(F.col("reason").isNull()))
+        lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{version}/files/batch_id={batch}")
+
+
+def next_batch(spark: SparkSession, root: str, writer: str) -> int:
+    """The number of a writer's first batch that has not landed any file."""
+    files = landed_files(spark, root)
+    if files is None:
+        return 0
+    last = files.where(F.col("batch_id").startswith(f"{writer}-")).agg(
+        F.max(F.substring_index("batch_id", "-", -1).cast("int"))).first()[0]
+    return 0 if last is None else last + 1
 
 
 def read_landing(spark: SparkSession, root: str, part: str = "rows") -> DataFrame:
@@ -70,10 +94,7 @@ def backfill(lines: DataFrame, root: str) -> str:
     """Reprocess every file from scratch into a new version and switch to it in one step."""
     spark = lines.sparkSession
     version = storage.next_version_path(spark, root)
-    parsed = storage.materialize(cl.parse_landed(lines), f"{version}/_work", "batch_id=backfill")
-    cl.loaded_rows(parsed).write.mode("overwrite").parquet(f"{version}/rows/batch_id=backfill")
-    cl.rejected_lines(parsed).write.mode("overwrite").parquet(f"{version}/quarantine/batch_id=backfill")
-    lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{version}/files/batch_id=backfill")
+    _write_parts(lines, version, "backfill")
     storage.mark_committed(spark, version)
     return version
 

@@ -11,66 +11,67 @@ from pyspark.sql import functions as F
 from fxsales.operators import rate_history as rh
 from fxsales.operators import rate_payloads as rp
 from fxsales.sources import storage, tables
+from fxsales.sources.bucketed import BUCKETS, BucketedTable
 
 
 # ---------------------------------------------------------------- writing
 
-def overwrite_rate_dataset(rows: DataFrame, path: str, work_folder: str, allow_empty: bool = True) -> str:
-    """Make ``rows`` the next version of the dataset at ``path``, validating them first; returns its folder.
+def overwrite_rate_dataset(rows: DataFrame, path: str, allow_empty: bool = True) -> None:
+    """Make ``rows`` all that the Parquet dataset at ``path`` holds, validating them first.
 
-    Readers use ``storage.read_current``, so a write that fails half way leaves
-    them the old version.
-
-    The rows are computed in full and written to a staging folder of this run
-    before the target is touched; a row without a currency or a numeric rate
-    stops the job there, and the stored dataset keeps its old content. An
-    empty result replaces the dataset too (as a snapshot without rates does),
-    unless ``allow_empty`` is False.
+    The rows are computed in full and stored aside before the dataset is touched; a
+    row without a currency or a numeric rate stops the job there, and the dataset
+    keeps its old content. An empty result replaces the dataset too (as a snapshot
+    without rates does), unless ``allow_empty`` is False.
     """
-    staged = storage.materialize(rows, work_folder, "staged-rates")
-    bad = staged.where(F.col("currency").isNull() | F.col("rate").isNull() | F.isnan("rate"))
-    if bad.limit(1).count() > 0:
-        raise ValueError("rate rows failed validation; the stored dataset was left unchanged")
-    if not allow_empty and staged.limit(1).count() == 0:
-        raise ValueError("no rate rows to store; the stored dataset was left unchanged")
-    return storage.write_next_version(staged, path)
+    with storage.temporary_folder(rows.sparkSession, "rates-staged") as work:
+        staged = storage.materialize(rows, work, "rates")
+        bad = staged.where(F.col("currency").isNull() | F.col("rate").isNull() | F.isnan("rate"))
+        if not bad.isEmpty():
+            raise ValueError("rate rows failed validation; the stored dataset was left unchanged")
+        if not allow_empty and staged.isEmpty():
+            raise ValueError("no rate rows to store; the stored dataset was left unchanged")
+        storage.replace_dataset(staged, path)
 
 
 @dataclass
 class IngestResult:
-    rates_path: str
-    quarantine_path: str
     accepted: int
     rejected: int
 
 
-def ingest_rates(payloads: DataFrame, rates_path: str, quarantine_path: str, work_folder: str,
-                 currencies: list[str] | None = None, missing_timestamp: str | None = "None",
-                 allow_empty: bool = True) -> IngestResult:
+def ingest_rates(payloads: DataFrame, rates_path: str, quarantine_path: str, currencies: list[str] | None = None,
+                 missing_timestamp: str | None = "None", allow_empty: bool = True) -> IngestResult:
     """Validate every response, quarantine the rejected ones, overwrite the rate dataset.
 
-    All responses are decoded and classified once and the result is written
-    to the run's work folder, so the overwrite starts only after the whole
-    input has been validated. ``currencies`` keeps only those currencies (all
-    are stored by default); ``missing_timestamp`` and ``allow_empty`` are
-    passed on to the row building and the overwrite.
+    All responses are decoded and classified once and the result is stored aside,
+    so the overwrite starts only after the whole input has been validated.
+    ``currencies`` keeps only those currencies (all are stored by default);
+    ``missing_timestamp`` and ``allow_empty`` are passed on to the row building
+    and the overwrite. Both paths then hold what this run wrote and nothing else.
     """
-    classified = storage.materialize(rp.classify_payloads(payloads), work_folder, "classified")
-    rows = rp.accepted_rate_rows(classified, missing_timestamp=missing_timestamp)
-    if currencies is not None:
-        rows = rp.watchlist_rows(rows, currencies)
-    stored = overwrite_rate_dataset(rows, rates_path, work_folder, allow_empty)
-    storage.write_next_version(rp.rejected_payloads(classified), quarantine_path)
-    counts = classified.agg(F.count_if(F.col("reason").isNull()).alias("a"),
-                            F.count_if(F.col("reason").isNotNull()).alias("r")).first()
-    return IngestResult(stored, quarantine_path, counts["a"], counts["r"])
+    with storage.temporary_folder(payloads.sparkSession, "rates-ingest") as work:
+        classified = storage.materialize(rp.classify_payloads(payloads), work, "classified")
+        rows = rp.accepted_rate_rows(classified, missing_timestamp=missing_timestamp)
+        if currencies is not None:
+            rows = rp.watchlist_rows(rows, currencies)
+        overwrite_rate_dataset(rows, rates_path, allow_empty)
+        rp.rejected_payloads(classified).write.mode("overwrite").parquet(quarantine_path)
+        counts = classified.agg(F.count_if(F.col("reason").isNull()), F.count_if(F.col("reason").isNotNull())).first()
+    return IngestResult(*counts)
+
 
+def merge_into_history(spark: SparkSession, history_root: str, batch_rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Upsert accepted rate rows (with received_at) into the stored history; returns the history.
 
-def merge_into_history(spark: SparkSession, history_root: str, batch_rows: DataFrame) -> str:
-    """Upsert accepted rate rows (with received_at) into the versioned history table."""
-    stored = storage.read_current(spark, history_root)
-    merged = rh.merge_history(stored, rh.history_candidates(batch_rows))
-    return storage.write_next_version(merged, history_root)
+    The snapshots of thirty days share a bucket, so a batch of recent responses changes few.
+    """
+    history = BucketedTable(spark, history_root, F.floor(F.unix_seconds("snapshot_ts") / (30 * 86400)), buckets)
+    candidates = rh.history_candidates(batch_rows)
+    with storage.temporary_folder(spark, "rates-history") as work:
+        history.merge(storage.materialize(candidates, work, "batch"), rh.merge_history)
+    stored = history.read()
+    return (candidates.limit(0) if stored is None else stored).select(*rh.HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -106,8 +107,8 @@ def _usd(spark: SparkSession, folder: str, stored: bool = False) -> DataFrame:
 def rates_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all responses and return the stored rate dataset, read back."""
     run = storage.new_run_folder(spark, "rates-ingest")
-    result = ingest_rates(tables.rate_payloads(spark, folder), f"{run}/rates", f"{run}/rejected", f"{run}/work")
-    return spark.read.parquet(result.rates_path).select(*rp.RATE_ROW_COLUMNS)
+    ingest_rates(tables.rate_payloads(spark, folder), f"{run}/rates", f"{run}/rejected")
+    return spark.read.parquet(f"{run}/rates").select(*rp.RATE_ROW_COLUMNS)
 
 
 def rates_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,17 +119,16 @@ def rates_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     older = rows.where(F.unix_micros("received_at") < cutoff).select(*rp.STORED_RATE_COLUMNS)
     newer = rows.where(F.unix_micros("received_at") >= cutoff).select(*rp.STORED_RATE_COLUMNS)
     target = f"{run}/exchange_rates"
-    overwrite_rate_dataset(older, target, f"{run}/work-1")
-    overwrite_rate_dataset(newer, target, f"{run}/work-2")
-    return storage.read_current(spark, target)
+    overwrite_rate_dataset(older, target)
+    overwrite_rate_dataset(newer, target)
+    return spark.read.parquet(target)
 
 
 def rates_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the accepted rows into a stored history and return the history."""
     run = storage.new_run_folder(spark, "rates-history")
     rows = rp.accepted_rate_rows(_classified(spark, folder), keep=["received_at"])
-    path = merge_into_history(spark, f"{run}/history", rows)
-    return spark.read.parquet(path).select(*rh.HISTORY_COLUMNS)
+    return merge_into_history(spark, f"{run}/history", rows)
 
 
 # ---------------------------------------------------------------- operator views

@@ -10,6 +10,7 @@ from fxsales.operators import rate_history as rh
 from fxsales.operators.order_lines import ORDER_LINE_COLUMNS
 from fxsales.plans import rates as rate_plans
 from fxsales.sources import storage, tables
+from fxsales.sources.bucketed import BUCKETS, BucketedTable
 
 
 def current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -23,17 +24,27 @@ def _totals(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs that store tables
 
-def merge_order_lines(spark: SparkSession, store_root: str, batch: DataFrame) -> str:
-    """Merge a batch of landed lines into the versioned current-state table; returns the new version."""
-    stored = storage.read_current(spark, store_root)
-    return storage.write_next_version(ol.merge_current(stored, batch), store_root)
+def stored_lines(spark: SparkSession, root: str, buckets: int = BUCKETS) -> BucketedTable:
+    """The table of current order lines at ``root``; ``buckets`` counts when it is made.
+
+    A thousand successive orders share a bucket: a night's deliveries are mostly new
+    orders and corrections of recent ones, so they change few buckets.
+    """
+    return BucketedTable(spark, root, F.floor(F.col("orderNumber") / 1000), buckets)
+
+
+def merge_order_lines(spark: SparkSession, root: str, batch: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Merge a batch of landed lines into the stored current lines at ``root``; returns these."""
+    table = stored_lines(spark, root, buckets)
+    table.merge(batch, ol.merge_current)
+    stored = table.read()
+    return (batch.limit(0) if stored is None else stored).select(*ORDER_LINE_COLUMNS)
 
 
 def order_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all landed lines into a fresh current-state table and read it back."""
+    """Merge all landed lines into a fresh table of current lines and read it back."""
     root = f"{storage.new_run_folder(spark, 'order-lines-current')}/current"
-    path = merge_order_lines(spark, root, tables.order_lines(spark, folder))
-    return spark.read.parquet(path).select(*ORDER_LINE_COLUMNS)
+    return merge_order_lines(spark, root, tables.order_lines(spark, folder))
 
 
 def validate_order_lines(lines: DataFrame, products: DataFrame, customers_df: DataFrame, calendar: DataFrame,

@@ -1,9 +1,8 @@
 """Publishing datasets as catalog tables and running users' SQL over them.
 
 Tables go to the session catalog (a Hive metastore when the session has one,
-otherwise Spark's in-memory catalog) as external Parquet tables over versioned
-folders in shared storage, so any SQL user of the same catalog can query them
-by name.
+otherwise Spark's in-memory catalog) as external Parquet tables over folders in
+shared storage, so any SQL user of the same catalog can query them by name.
 """
 
 from __future__ import annotations
@@ -22,21 +21,23 @@ CURRENT_LINES_TABLE = "order_lines_current"
 def publish(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Publish ``df`` as the catalog table ``name``; publishing again replaces its content.
 
-    The rows are written to a new version folder under ``root`` (by default
-    ``<shared folder>/published/<name>``) and the table is pointed at it, so
-    readers switch from the old content to the new in one catalog update and
-    never see a half-written table. A managed table of that name, created
-    elsewhere, is overwritten in place instead.
+    The rows are written to one of two folders under ``root`` (by default
+    ``<shared folder>/published/<name>``), the one not in use, and the table is
+    pointed at it. So readers switch from the old content to the new in one catalog
+    update and never see a half-written table, and one older version is kept. A
+    managed table of that name, created elsewhere, is overwritten in place instead.
     """
     spark = df.sparkSession
+    known = {}
     if spark.catalog.tableExists(name):
-        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first()
-        if kind is not None and kind["data_type"].strip().upper() == "MANAGED":
-            df.write.insertInto(name, overwrite=True)
-            return spark.table(name)
+        known = dict(spark.sql(f"DESCRIBE TABLE EXTENDED {name}").select("col_name", "data_type").collect())
+    if known.get("Type", "").strip().upper() == "MANAGED":
+        df.write.insertInto(name, overwrite=True)
+        return spark.table(name)
     root = root or f"{storage.shared_root(spark)}/published/{name}"
-    path = storage.write_next_version(df, root)
-    if spark.catalog.tableExists(name):
+    path = f"{root}/{'second' if known.get('Location', '').endswith('/first') else 'first'}"
+    df.write.mode("overwrite").parquet(path)
+    if known:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:

@@ -5,17 +5,21 @@ Jobs write where the cluster says shared storage is: the folder named by
 folder is used, which is where Spark keeps managed tables anyway. Nothing is
 ever written to a machine-local temporary folder.
 
-Tables that are replaced as a whole (landing tables, merged histories,
-current-state tables) are stored as numbered versions under one root:
-``<root>/v=000001``, ``<root>/v=000002`` ... A version counts once its
-``_SUCCESS`` marker exists, so readers see either the old or the new content,
-never a half-written one, and a failed write leaves the previous version in
-place.
+Landing tables, which are only rebuilt after a change of rules, are stored as
+numbered versions under one root: ``<root>/v=000001``, ``<root>/v=000002`` ... A
+version counts once its ``_SUCCESS`` marker exists, so readers see either the old
+or the new content, never a half-written one. Tables that each run merges into are
+kept in buckets (:mod:`fxsales.sources.bucketed`).
+
+Nothing here removes a folder that was there before: a run removes its own
+intermediate tables, and old content goes when Spark overwrites it.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +39,42 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/fxsales-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class ReplacementError(RuntimeError):
+    """A dataset was lost half way through its replacement; its new rows are complete in a folder that was kept."""
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh folder for the intermediate tables of one run, removed at the end."""
+    folder = new_run_folder(spark, label)
+    try:
+        yield folder
+    except ReplacementError:
+        raise
+    except BaseException:
+        _remove_own(spark, folder)
+        raise
+    _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`temporary_folder` has made up in this very run."""
+    fs, path = _hadoop_fs(spark, folder)
+    fs.delete(path, True)
+
+
+def replace_dataset(staged: DataFrame, path: str) -> None:
+    """Make ``staged``, rows that are stored already, all that the Parquet dataset at ``path`` holds.
+
+    Spark clears the path and then copies the files; should it stop in between, the
+    error names the files that hold the new rows.
+    """
+    try:
+        staged.write.mode("overwrite").parquet(path)
+    except Exception as failure:
+        raise ReplacementError(f"{path} could not be replaced; its new rows are in {staged.inputFiles()[:1]}") from failure
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -67,29 +107,6 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:06d}"
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The latest committed version of a versioned table, or None."""
-    versions = list_versions(spark, root)
-    if not versions:
-        if schema is None:
-            return None
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(root, versions[-1]))
-
-
-def write_next_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of a versioned table and return its path.
-
-    Parquet's committer writes ``_SUCCESS`` last, which is what makes the
-    version visible, so a failed write leaves the table as it was.
-    """
-    spark = df.sparkSession
-    versions = list_versions(spark, root)
-    path = version_path(root, (versions[-1] + 1) if versions else 1)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back, cutting its lineage.
 

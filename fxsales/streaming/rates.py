@@ -31,9 +31,10 @@ def unique_payloads(stream: DataFrame) -> DataFrame:
 def ingest_stream(stream: DataFrame, table_root: str, checkpoint: str):
     """Append accepted rate rows to ``<root>/rates`` and rejected payloads to ``<root>/quarantine``."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        classified = storage.materialize(rp.classify_payloads(df), f"{table_root}/_work", f"batch_id={batch_id}")
-        sinks.write_batch(rp.accepted_rate_rows(classified), f"{table_root}/rates", batch_id)
-        sinks.write_batch(rp.rejected_payloads(classified), f"{table_root}/quarantine", batch_id)
+        with storage.temporary_folder(df.sparkSession, "rates-stream-batch") as work:
+            classified = storage.materialize(rp.classify_payloads(df), work, "classified")
+            sinks.write_batch(rp.accepted_rate_rows(classified), f"{table_root}/rates", batch_id)
+            sinks.write_batch(rp.rejected_payloads(classified), f"{table_root}/quarantine", batch_id)
 
     return sinks.run_available(unique_payloads(stream).writeStream.foreachBatch(batch), checkpoint)
 

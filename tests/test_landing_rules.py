@@ -44,6 +44,15 @@ def test_landing_loads_good_lines_and_quarantines_the_rest(spark):
                         ("b.csv", 3): "missing_fields", ("b.csv", 4): "extra_fields"}
 
 
+def test_a_long_line_of_quotes_is_quarantined_and_the_others_load(spark):
+    good = '20,1,K1,5,6,1,100,110,105,3,9.5,"a ""b"", c"'
+    lines = [HEADER, '"' * 1_000_001, '"a",' * 250_000, "," * 1_000_000, good, '21,1,"K1,5,6,1,100,110,105,3,9.5,Shipped']
+    parsed = cl.parse_landed(_lines(spark, {"long.csv": lines}))
+    assert [(r.line_no, r.status) for r in cl.loaded_rows(parsed).collect()] == [(5, 'a "b", c')]
+    assert {(r.line_no, r.reason) for r in cl.rejected_lines(parsed).collect()} == {
+        (2, "missing_fields"), (3, "extra_fields"), (4, "extra_fields"), (6, "missing_fields")}
+
+
 def test_lenient_scan_keeps_every_data_line(spark):
     rows = {(r.file_name, r.line_no): r for r in cl.lenient_rows(_lines(spark, FILES)).collect()}
     assert len(rows) == 8

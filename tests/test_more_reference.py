@@ -230,8 +230,8 @@ def test_history_merge_in_batches_and_reruns(spark, tables_dir):
     batches = [rows.where(f"payload_id % 3 = {i}") for i in range(3)]
     root = f"{storage.new_run_folder(spark, 'history-test')}/history"
     for b in [batches[2], batches[0], batches[1], batches[0]]:
-        path = rates.merge_into_history(spark, root, b)
-    merged = spark_frame(spark.read.parquet(path))
+        history = rates.merge_into_history(spark, root, b)
+    merged = spark_frame(history)
     assert_same_rows(merged, ref.history(pd.read_parquet(f"{tables_dir}/rate_payloads.parquet")),
                      sort_columns=["base_currency", "currency", "snapshot_ts"])
 

@@ -39,8 +39,8 @@ def test_merge_is_order_and_split_independent_and_idempotent(spark):
             root = f"{storage.new_run_folder(spark, 'merge-test')}/current"
             for batch in batches:
                 merge_order_lines(spark, root, spark.createDataFrame(batch, SCHEMA))
-            merge_order_lines(spark, root, spark.createDataFrame(batches[-1], SCHEMA))
-            assert _state(storage.read_current(spark, root)) == expected
+            stored = merge_order_lines(spark, root, spark.createDataFrame(batches[-1], SCHEMA))
+            assert _state(stored) == expected
 
 
 def test_exact_repeats_keep_nan_and_null_together(spark):

@@ -92,14 +92,14 @@ def test_failed_validation_leaves_stored_dataset(spark):
     target = os.path.join(run, "rates")
     good = spark.createDataFrame([("EUR", 0.9, "USD", "1")], "currency string, rate double, base_currency string, "
                                                              "timestamp string")
-    overwrite_rate_dataset(good, target, f"{run}/w1")
+    overwrite_rate_dataset(good, target)
     bad = spark.createDataFrame([("EUR", None, "USD", "2")], good.schema)
     with pytest.raises(ValueError):
-        overwrite_rate_dataset(bad, target, f"{run}/w2")
-    assert [tuple(r) for r in storage.read_current(spark, target).collect()] == [("EUR", 0.9, "USD", "1")]
+        overwrite_rate_dataset(bad, target)
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [("EUR", 0.9, "USD", "1")]
     newer = spark.createDataFrame([("GBP", 0.8, "USD", "3")], good.schema)
-    overwrite_rate_dataset(newer, target, f"{run}/w3")
-    assert [tuple(r) for r in storage.read_current(spark, target).collect()] == [("GBP", 0.8, "USD", "3")]
+    overwrite_rate_dataset(newer, target)
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [("GBP", 0.8, "USD", "3")]
 
 
 def test_watchlist_filter_reaches_the_scan(spark):
@@ -117,11 +117,11 @@ def test_ingest_options(spark):
     from fxsales.plans.rates import ingest_rates
     run = storage.new_run_folder(spark, "ingest-options")
     df = _payloads(spark, ['{"rates":{"EUR":0.9,"CHF":0.8}}', '{"timestamp":5,"rates":{"eur":1.1}}'])
-    ingest_rates(df, f"{run}/rates", f"{run}/rejected", f"{run}/w1", currencies=["EUR"], missing_timestamp=None)
-    assert [tuple(r) for r in storage.read_current(spark, f"{run}/rates").collect()] == [(1, "EUR", 0.9, "USD", None)]
+    ingest_rates(df, f"{run}/rates", f"{run}/rejected", currencies=["EUR"], missing_timestamp=None)
+    assert [tuple(r) for r in spark.read.parquet(f"{run}/rates").collect()] == [(1, "EUR", 0.9, "USD", None)]
     with pytest.raises(ValueError):
-        ingest_rates(_payloads(spark, ['{"rates":{}}']), f"{run}/rates", f"{run}/rejected", f"{run}/w2",
+        ingest_rates(_payloads(spark, ['{"rates":{}}']), f"{run}/rates", f"{run}/rejected",
                      allow_empty=False)
-    assert storage.read_current(spark, f"{run}/rates").count() == 1
-    ingest_rates(_payloads(spark, ['{"rates":{}}']), f"{run}/rates", f"{run}/rejected", f"{run}/w3")
-    assert storage.read_current(spark, f"{run}/rates").count() == 0
+    assert spark.read.parquet(f"{run}/rates").count() == 1
+    ingest_rates(_payloads(spark, ['{"rates":{}}']), f"{run}/rates", f"{run}/rejected")
+    assert spark.read.parquet(f"{run}/rates").count() == 0
