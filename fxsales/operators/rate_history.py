@@ -123,8 +123,21 @@ def return_correlations(changes: DataFrame, currencies: list[str] | None = None)
         F.count("*").alias("n_days"), F.when(varies, F.corr("a.r", "b.r")).alias("correlation"))
 
 
-def convert_payments(payments: DataFrame, usd: DataFrame) -> DataFrame:
-    """Each payment with the USD rate in force at its instant, and its amount in USD.
+def rate_steps(rows: DataFrame) -> DataFrame:
+    """Add to each row of a history ``prev_snapshot_ts`` and ``prev_rate``, those of the same currency's previous snapshot."""
+    w = Window.partitionBy("currency").orderBy("snapshot_ts")
+    return rows.withColumn("prev_snapshot_ts", F.lag("snapshot_ts").over(w)).withColumn("prev_rate", F.lag("rate").over(w))
+
+
+def jumps(steps: DataFrame, threshold: float) -> DataFrame:
+    """The steps whose relative change is above ``threshold`` or below its negative; none after a rate of 0."""
+    change = F.when(F.col("prev_rate") != 0, F.col("rate") / F.col("prev_rate") - 1)
+    return steps.select("currency", "snapshot_ts", "prev_snapshot_ts", "prev_rate", "rate", change.alias("change")).where(
+        F.abs("change") > threshold)
+
+
+def convert_payments(payments: DataFrame, usd: DataFrame, *others: str) -> DataFrame:
+    """Each payment with the USD rate in force at its instant, its amount in USD, and its ``others`` columns.
 
     The rate is that of the latest snapshot at or before ``paid_at``, however old.
     A currency's snapshots of one day form a short list, which is joined to the
@@ -133,7 +146,7 @@ def convert_payments(payments: DataFrame, usd: DataFrame) -> DataFrame:
     """
     by_day = with_day(usd).groupBy("currency", "day").agg(
         F.array_sort(F.collect_list(F.struct("snapshot_ts", "rate"))).alias("snapshots"))
-    paid = payments.select("payment_id", "currency", "paid_at", "amount", utc_day("paid_at").alias("day"))
+    paid = payments.select("payment_id", "currency", "paid_at", "amount", *others, utc_day("paid_at").alias("day"))
     earlier = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = paid.where(F.col("currency").isNotNull()).select("currency", "day").distinct()
     known = days.join(by_day, ["currency", "day"], "full").withColumn(
@@ -142,7 +155,7 @@ def convert_payments(payments: DataFrame, usd: DataFrame) -> DataFrame:
     found = paid.join(known, ["currency", "day"], "left").withColumn(
         "found", F.coalesce(F.try_element_at(today, F.lit(-1)), "before"))
     in_usd = F.when((F.col("rate") != 0) & ~F.isnan("amount"), F.col("amount") / F.col("rate"))
-    return found.select("payment_id", "currency", "paid_at", "found.snapshot_ts", "found.rate", "amount").withColumn(
+    return found.select("payment_id", "currency", "paid_at", "found.snapshot_ts", "found.rate", "amount", *others).withColumn(
         "amount_usd", in_usd).drop("amount")
 
 

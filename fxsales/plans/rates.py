@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fxsales.operators import rate_history as rh
 from fxsales.operators import rate_payloads as rp
+from fxsales.operators.ranking import global_row_number
 from fxsales.sources import storage, tables
 from fxsales.sources.bucketed import BUCKETS, BucketedTable
 
@@ -131,6 +132,34 @@ def rates_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge_into_history(spark, f"{run}/history", rows)
 
 
+BATCH_SIZE = 100
+
+
+def land_in_batches(payloads: DataFrame, path: str, size: int = BATCH_SIZE) -> None:
+    """Write each response once, in batches of ``size`` in order of arrival, each batch as one file below ``path``.
+
+    Only ids and times are sorted, over all tasks by range; the bodies move once, to
+    the task that writes their batch (folder ``batch_no=<n>``, counted from 1).
+    """
+    unique = payloads.dropDuplicates(["payload_id"])
+    arrivals = payloads.select("payload_id", "received_at").distinct()
+    numbered = global_row_number(arrivals, [F.col("received_at"), F.col("payload_id")], "nth")
+    batch_no = (F.floor((F.col("nth") - 1) / size) + 1).cast("long")
+    (unique.join(numbered.select("payload_id", batch_no.alias("batch_no")), "payload_id")
+     .repartition("batch_no").write.partitionBy("batch_no").parquet(path))
+
+
+def rates_batch_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land all responses in batches and report each batch as read from its file."""
+    path = f"{storage.new_run_folder(spark, 'rates-batches')}/batches"
+    land_in_batches(tables.rate_payloads(spark, folder), path)
+    ends = F.struct("received_at", "payload_id")
+    return spark.read.parquet(path).groupBy(F.col("batch_no").cast("long").alias("batch_no")).agg(
+        F.count("*").alias("n_payloads"), F.min(ends).alias("first"), F.max(ends).alias("last")).select(
+        "batch_no", "n_payloads", F.col("first.payload_id").alias("first_payload_id"), F.col("first.received_at").alias("first_received_at"),
+        F.col("last.payload_id").alias("last_payload_id"), F.col("last.received_at").alias("last_received_at"))
+
+
 # ---------------------------------------------------------------- operator views
 
 def rates_json_parse(spark: SparkSession, folder: str) -> DataFrame:

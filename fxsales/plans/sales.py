@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsales.operators import basket, customers, fulfilment, hierarchy, order_lines as ol, sales_reports as sr, sketches
+from fxsales.operators import basket, customers, forecast, fulfilment, hierarchy, order_lines as ol, receivables as rc
+from fxsales.operators import recommendations, sales_reports as sr, sketches
 from fxsales.operators import rate_history as rh
 from fxsales.operators.order_lines import ORDER_LINE_COLUMNS
 from fxsales.plans import rates as rate_plans
@@ -223,3 +224,32 @@ def rates_in_force_daily(spark: SparkSession, folder: str) -> DataFrame:
 def order_line_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct version of each order line with valid_from, valid_to and the columns that changed."""
     return ol.line_versions(tables.order_lines(spark, folder))
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product line's revenue in the twelve months after the calendar's end."""
+    lines = current(spark, folder, "productCode", "orderDateId", "quantityOrdered", "priceEach")
+    history = forecast.monthly_revenue(lines, tables.products(spark, folder), tables.calendar_days(spark, folder))
+    return forecast.forecast(storage.materialize(history, storage.new_run_folder(spark, "sales-forecast"), "history"))
+
+
+def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five catalogue products for each customer that it hasn't ordered yet."""
+    catalogue = [r[0] for r in tables.products(spark, folder).select("productCode").limit(recommendations.LARGEST_CATALOGUE + 1).collect()]
+    owned = current(spark, folder, "customerNumber", "productCode").select("customerNumber", "productCode").distinct()
+    return recommendations.recommend(storage.materialize(owned, storage.new_run_folder(spark, "recommendations"), "owned"), catalogue)
+
+
+def reconcile_payments(orders: DataFrame, payments: DataFrame, unmatched_path: str) -> DataFrame:
+    """Report what is billed and paid, and store apart the payments that match no order or can't be converted."""
+    rc.unmatched_payments(payments, orders).write.mode("overwrite").parquet(unmatched_path)
+    newest = orders.agg(F.max("orderDateId")).first()[0]
+    return rc.receivables(orders, payments, newest)
+
+
+def order_receivables(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile all payments with the current orders."""
+    run = storage.new_run_folder(spark, "receivables")
+    orders = rc.billed_orders(current(spark, folder, "customerNumber", "orderDateId", "quantityOrdered", "priceEach", "status"))
+    payments = rh.convert_payments(tables.read_table(spark, folder, tables.PAYMENTS), rate_plans._usd(spark, folder), "orderNumber")
+    return reconcile_payments(storage.materialize(orders, run, "orders"), storage.materialize(payments, run, "payments"), f"{run}/unmatched")

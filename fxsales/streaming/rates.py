@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsales.functions.columns import epoch_seconds_to_timestamp, integer_text_to_long
+from fxsales.functions.columns import WATCHLIST, epoch_seconds_to_timestamp, integer_text_to_long
+from fxsales.operators import rate_history as rh
 from fxsales.operators import rate_payloads as rp
 from fxsales.sources import storage
+from fxsales.sources.bucketed import BucketedTable
 from fxsales.streaming import sinks
 
 PAYLOAD_SCHEMA = "payload_id bigint, received_at timestamp, http_status int, body string"
@@ -75,6 +77,42 @@ def hourly_stats_stream(stream: DataFrame, changes_path: str, checkpoint: str, m
     return sinks.run_available(writer, checkpoint)
 
 
+ALERT_THRESHOLD = 0.02
+
+
+def _alert_table(spark: SparkSession, root: str) -> BucketedTable:
+    return BucketedTable(spark, root, F.col("currency"), buckets=len(WATCHLIST))
+
+
+def alert_stream(stream: DataFrame, table_root: str, checkpoint: str):
+    """Keep the rate steps of the monitored currencies at ``table_root`` up to date with a stream of responses.
+
+    Each micro-batch is merged into the stored snapshots, and the steps between these
+    are drawn anew for the currencies it touches. So a late response that corrects or
+    comes between two snapshots takes back alerts and causes others, and neither the
+    order of arrival nor a batch that is run again makes a difference. A currency has
+    one row per snapshot, however many responses repeat it, which keeps the table small.
+    """
+    def merged(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return rh.rate_steps(rh.merge_history(stored, batch))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = rp.accepted_rate_rows(rp.classify_payloads(df), keep=["received_at"])
+        watched = rh.history_candidates(rp.watchlist_rows(rows)).where(F.col("base_currency") == "USD")
+        with storage.temporary_folder(df.sparkSession, "rates-alerts") as work:
+            _alert_table(df.sparkSession, table_root).merge(storage.materialize(watched, work, "batch"), merged)
+
+    return sinks.run_available(stream.writeStream.foreachBatch(batch), checkpoint)
+
+
+def read_alerts(spark: SparkSession, table_root: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """The alerts as of the last micro-batch: steps that change the rate by more than ``threshold``."""
+    steps = _alert_table(spark, table_root).read()
+    if steps is None:
+        steps = spark.createDataFrame([], "currency string, snapshot_ts timestamp, prev_snapshot_ts timestamp, prev_rate double, rate double")
+    return rh.jumps(steps, threshold)
+
+
 def _run_folder(spark: SparkSession, label: str) -> str:
     return storage.new_run_folder(spark, label)
 
@@ -101,3 +139,11 @@ def rates_stream_hourly_mean(spark: SparkSession, folder: str) -> DataFrame:
                         f"{run}/_checkpoint")
     changes = sinks.read_table(spark, f"{run}/changes")
     return sinks.latest_versions(changes, ["currency", "window_start"], ["n", "mean_rate", "min_rate", "max_rate"])
+
+
+def rates_stream_alerts(spark: SparkSession, folder: str, restarts: int = 1) -> DataFrame:
+    """Stream the responses, run again from the checkpoint, and read the alerts."""
+    run = _run_folder(spark, "rates-alerts-table")
+    for _ in range(restarts + 1):
+        alert_stream(payload_stream(spark, f"{folder}/rate_payload[s].parquet"), f"{run}/steps", f"{run}/_checkpoint")
+    return read_alerts(spark, f"{run}/steps")
