@@ -21,6 +21,8 @@ OFFICES = "offices"
 CALENDAR_DAYS = "calendar_days"
 PAYMENTS = "payments"
 
+FEW_SPLITS = 32
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -68,12 +70,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small input stored as one file (or one Parquet row group) is read by a
     single task, which would then do all of the following per-row work alone.
-    When the input has fewer partitions than the session's default
-    parallelism it is redistributed round-robin; a large input already has
-    more partitions than cores and passes through unchanged, so this never
-    adds a shuffle at scale.
+    Such an input is dealt out over the cores, but only if it has fewer than
+    :data:`FEW_SPLITS` partitions; so what is shuffled is at most a few gigabytes,
+    and a large table is read as it is, however many cores there are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
         return df.repartition(cores)
     return df
