@@ -1,6 +1,6 @@
 """Short licence notices as they are published, by SPDX-style name."""
 
-NOTICES = {
+TEXTS = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -57,11 +57,44 @@ NOTICES = {
     "Zlib": [
         "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
         "alter it and redistribute it freely, subject to the following restrictions:"],
-    "CC0-1.0": ["Licensed under CC0 1.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
-    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
-    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+
+# What licences are called where a notice only names them.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GNU GPL v3", "GPLv3"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GNU GPL v2", "GPLv2"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0", "GNU LGPL v3", "LGPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License v2.1", "GNU LGPL v2.1", "LGPLv2.1"],
+    "AGPL-3.0": ["GNU Affero General Public License v3.0", "GNU AGPL v3", "AGPLv3"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License 1.0"],
+    "Zlib": ["Zlib License"],
+    "Unlicense": ["Unlicense"],
+}
+CREATIVE_COMMONS = {f"CC-{kind}-{version}": f"CC {kind} {version}" for version in ("4.0", "3.0")
+                    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")} | {"CC0-1.0": "CC0 1.0"}
+
+
+def _notices() -> dict[str, list[str]]:
+    """All texts, and for every licence the notices that name it or give its identifier."""
+    found = {license: list(texts) for license, texts in TEXTS.items()}
+    for license, names in NAMES.items():
+        found.setdefault(license, []).extend(
+            f"{verb} under {'the ' if ' ' in name else ''}{name}" for name in names for verb in ("Licensed", "Released"))
+    for license, name in CREATIVE_COMMONS.items():
+        found[license] = [f"Licensed under {name}"]
+    for license, texts in found.items():
+        endings = ("", "-only", "-or-later") if "GPL" in license else ("",)
+        if license != "BSD":  # the opening words of several licences, which have identifiers of their own
+            texts.extend(f"SPDX-License-Identifier: {license}{ending}" for ending in endings)
+    return found
+
+
+NOTICES = _notices()

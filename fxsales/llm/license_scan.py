@@ -1,21 +1,21 @@
 """Finding licence notices in documents by conditional compression.
 
 A notice compresses to almost nothing when the compressor already knows its text.
-A candidate block holds a cue word and has as many words as the template it is
-compared with; it may start at any word, so notices are found within a sentence
-too. Blocks that share too few words with the template are passed over. The others
-are compressed alone and with the template as a raw dictionary. Those that this
-makes much smaller are compared word by word, which tells apart notices that
-differ in a version or a condition only.
+Around each cue word lies a candidate block, long enough for the whole template it
+is judged by. It is compressed alone and with the template as a raw dictionary;
+what this saves, against what the template itself would save, picks the candidate
+templates and ranks them. Only these are compared word by word, which finds where
+the notice starts and ends, and tells apart notices that differ in a version or a
+condition only.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pandas as pd
 import zstandard
@@ -25,83 +25,109 @@ from pyspark.sql import functions as F
 from fxsales.llm.corpus import documents
 from fxsales.llm.license_notices import NOTICES
 
-CUES = re.compile(r"licen[sc]e|permission|redistribut", re.IGNORECASE)
+CUES = re.compile(r"licen[sc]e|permission|redistribut|released under|unencumbered", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.\-/]\w+)*")
 LEVEL = 19
-LEAST_REDUCTION = 0.25
-"""Templates that save less of a block's compressed size are not compared by words."""
+LEAST_SAVING = 0.5
+"""Templates that save less of a block than this share of their own size are not compared by words."""
+LIKE_SAVING = 0.8
+"""Of templates that save at least this share of what the best one saves, the wording decides."""
 
 FOUND = "array<struct<line int, license string, reduction double, exact boolean, missing string, added string>>"
 
 
+class Notice(NamedTuple):
+    """Where a template fits a list of words, and how the wording differs."""
+
+    first: int
+    last: int
+    missing: list[str]
+    added: list[str]
+
+
 class Template:
     """A notice that blocks of text are compared with."""
 
-    def __init__(self, license: str, text: str):
-        self.license = license
-        self.words = WORD.findall(text.lower())
-        self.most_changes = len(self.words) // 4
+    def __init__(self, license: str, text: str, plain: zstandard.ZstdCompressor):
+        self.license, self.plain = license, plain
+        words = WORD.findall(text)
+        self.words = [word.lower() for word in words]
+        self.names = {word.lower() for word in words[1:] if word[0].isupper() or any(map(str.isdigit, word))}
+        self.most_changes = (len(words) + 1) // 4
+        self.reach = len(words) + self.most_changes
         dictionary = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=LEVEL)
         self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False)
-
-    def difference(self, words: list[str]) -> tuple[list[str], list[str]]:
-        """Words of the template that the block lacks, and words that it has besides."""
+        self.most_saved = self.saved(text.encode())
+
+    def saved(self, block: bytes, alone: int | None = None) -> int:
+        """Bytes that knowing the template saves when ``block`` is compressed; ``alone`` is its size without."""
+        return (alone or len(self.plain.compress(block))) - len(self.compressor.compress(block))
+
+    def fit(self, words: list[str]) -> Notice | None:
+        """The part of ``words`` that differs least from the template, if it differs in few words and in no name."""
+        matches = SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks()[:-1]
+        best, gain, first, end = (0, 0, 0), 0, 0, 0
+        for _, start, size in matches:
+            gain -= start - end
+            if gain <= 0:
+                gain, first = 0, start
+            gain, end = gain + size, start + size
+            best = max(best, (gain, -first, end))
+        first, last = -best[1], best[2]
         missing, added = [], []
-        for kind, a, b, c, d in SequenceMatcher(None, self.words, words, autojunk=False).get_opcodes():
+        for kind, a, b, c, d in SequenceMatcher(None, self.words, words[first:last], autojunk=False).get_opcodes():
             if kind != "equal":
                 missing += self.words[a:b]
-                added += words[c:d]
-        return missing, added
-
-
-    def places(self, words: list[str], cues: list[int]) -> Iterator[int]:
-        """Where blocks with a word of ``cues`` start that share enough words with the template, in any order."""
-        size, start = len(self.words), 0
-        for cue in cues:
-            start = max(start, cue - size + 1)
-            lacking, shared = Counter(self.words), 0
-            for end in range(start, cue + size):
-                if end < len(words) and words[end] in lacking:
-                    shared += lacking[words[end]] > 0
-                    lacking[words[end]] -= 1
-                if end - start == size:
-                    if words[start] in lacking:
-                        lacking[words[start]] += 1
-                        shared -= lacking[words[start]] > 0
-                    start += 1
-                if end - start == size - 1 and size + min(size, len(words) - start) - 2 * shared <= self.most_changes:
-                    yield start
-            start = cue + 1
+                added += words[first + c:first + d]
+        if len(missing) + len(added) <= self.most_changes and self.names <= set(words[first:last]):
+            return Notice(first, last, missing, added)
+
+
+def templates_of(notices: dict[str, list[str]]) -> list[Template]:
+    plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
+    return [Template(license, text, plain) for license, texts in notices.items() for text in texts]
 
 
 def scan(text: str | None, templates: list[Template]) -> list[tuple]:
     """The notices of one text, by line: the template that fits best, its saving and the exact differences."""
-    if not text or not any(cue in text.lower() for cue in ("licen", "permission", "redistribut")):
+    cues = [m.start() for m in CUES.finditer(text or "")]
+    if not cues:
         return []
     spans = [m.span() for m in WORD.finditer(text)]
     words = [text[start:end].lower() for start, end in spans]
     ends = [end for _, end in spans]
-    cues = sorted({bisect_right(ends, m.start()) for m in CUES.finditer(text)})
-    plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
-    judged = []
-    for template in templates:
-        for first in template.places(words, cues):
-            last = min(first + len(template.words), len(words))
-            block = text[spans[first][0]:ends[last - 1]].encode("utf-8", "replace")
-            saved = 1 - len(template.compressor.compress(block)) / len(plain.compress(block))
-            if saved < LEAST_REDUCTION:
-                continue
-            missing, added = template.difference(words[first:last])
-            if len(missing) + len(added) <= template.most_changes:
-                judged.append((len(missing) + len(added), first - last, -saved, first, last, template.license, missing, added))
-    # differing in fewer words wins, then the longer notice, then the larger saving; notices do not overlap
-    found, lines = {}, [0, *(m.end() for m in re.finditer("\n", text))]
-    taken = bytearray(len(words))
-    for changes, _, less, first, last, license, missing, added in sorted(judged):
-        if not any(taken[first:last]):
-            taken[first:last] = b"\1" * (last - first)
-            found[first] = (bisect_right(lines, spans[first][0]), license, -less, not changes, " ".join(missing), " ".join(added))
-    return [found[first] for first in sorted(found)]
+    lines = [0, *(m.end() for m in re.finditer("\n", text))]
+
+    def block(first: int, last: int) -> bytes:
+        return text[spans[first][0]:ends[last - 1]].encode("utf-8", "replace")
+
+    found, free = [], 0
+    for cue in (bisect_right(ends, start) for start in cues):
+        if cue < free:
+            continue
+        ranked, alone = [], {}
+        for template in templates:
+            first, last = max(free, cue - template.reach + 1), min(cue + template.reach, len(words))
+            around = block(first, last)
+            alone[first, last] = alone.get((first, last)) or len(template.plain.compress(around))
+            saved = template.saved(around, alone[first, last])
+            if saved >= LEAST_SAVING * template.most_saved:
+                ranked.append((saved, first, last, template))
+        confirmed = []
+        for saved, first, last, template in sorted(ranked, key=lambda r: -r[0]):
+            if confirmed and saved < LIKE_SAVING * confirmed[0][0]:
+                break
+            notice = template.fit(words[first:last])
+            if notice and first + notice.first <= cue < first + notice.last:
+                confirmed.append((saved, first, template, notice))
+        if confirmed:
+            _, first, template, notice = min(confirmed, key=lambda c: len(c[3].missing) + len(c[3].added))
+            start, free = first + notice.first, first + notice.last
+            own = block(start, free)
+            found.append((bisect_right(lines, spans[start][0]), template.license, template.saved(own) / len(template.plain.compress(own)),
+                          not notice.missing and not notice.added, " ".join(notice.missing), " ".join(notice.added)))
+    return found
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
@@ -110,12 +136,13 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
     An entry has the line (from 1), the licence, the share by which its template
     reduced the compressed size, whether the wording is exact but for case,
     punctuation and line breaks, and the missing and added words. A block that
-    differs from every template in more than a quarter of its words is none. Null
-    and empty texts have no notices; rows and repeated rows are kept.
+    differs from every template in more than a quarter of its words, or lacks a
+    name or number of it, is none. Null and empty texts have no notices; rows and
+    repeated rows are kept.
     """
     @F.pandas_udf(FOUND)
     def find(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        templates = [Template(name, text) for name, texts in notices.items() for text in texts]
+        templates = templates_of(notices)
         for texts in frames:
             yield pd.Series([[dict(zip(("line", "license", "reduction", "exact", "missing", "added"), n))
                               for n in scan(text, templates)] for text in texts])

@@ -173,7 +173,7 @@ def test_license_notices(spark):
 
 
 def test_license_notices_within_sentences_and_of_like_names():
-    templates = [license_scan.Template(name, text) for name, texts in license_scan.NOTICES.items() for text in texts]
+    templates = license_scan.templates_of(license_scan.NOTICES)
     gnu = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
            "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
     both = "MIT License\n\n" + license_scan.NOTICES["MIT"][-1] + " and more. Other parts are licensed under CC BY 4.0, as said."
@@ -187,6 +187,46 @@ def test_license_notices_within_sentences_and_of_like_names():
     assert {text: [(n[0], n[1], n[3]) for n in license_scan.scan(text, templates)] for text in expected} == expected
 
 
+@pytest.fixture(scope="module")
+def templates():
+    return license_scan.templates_of(license_scan.NOTICES)
+
+
+@pytest.mark.parametrize("text, license, exact", [
+    ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0", True), ("# SPDX-License-Identifier: MIT", "MIT", True),
+    ("It is licensed under the BSD 3-Clause License.", "BSD-3-Clause", True), ("Released under GPLv3.", "GPL-3.0", True),
+    ("licensed under the GPLv3", "GPL-3.0", False), ("Licensed under the GNU GPL v2", "GPL-2.0", True),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense", True),
+    ("Licensed under CC BY 3.0", "CC-BY-3.0", True), ("Licensed under CC BY 1.7", None, None), ("Licensed under the Own License", None, None)])
+def test_short_forms_of_license_notices(templates, text, license, exact):
+    assert [(n[1], n[3]) for n in license_scan.scan(text, templates)] == ([(license, exact)] if license else [])
+
+
+def test_every_license_notice_is_found_within_prose(templates):
+    before, after = prose(1, 50), prose(2, 90)
+    for license, texts in license_scan.NOTICES.items():
+        for text in texts:
+            assert [(n[0], n[1], n[3]) for n in license_scan.scan(f"{before}\n{text} {after}", templates)] == [(2, license, True)], text
+
+
+def test_changed_words_of_a_license_notice_are_named(templates):
+    mit = license_scan.NOTICES["MIT"][2]
+    changed = mit.replace("free of charge", "at no charge").replace("merge, ", "")
+    (_, first, _, exact, *_), (_, second, _, not_exact, missing, added) = license_scan.scan(f"{mit}\n{changed}", templates)
+    assert (first, exact, second, not_exact) == ("MIT", True, "MIT", False)
+    assert (missing, added) == ("free of merge", "at no")
+
+
+def test_compression_picks_the_license_templates(templates, monkeypatch):
+    text = license_scan.NOTICES["MIT"][2]
+    compared = []
+    fit = license_scan.Template.fit
+    monkeypatch.setattr(license_scan.Template, "fit", lambda self, words: compared.append(self.license) or fit(self, words))
+    assert license_scan.scan(text, templates) and set(compared) == {"MIT"}
+    monkeypatch.setattr(license_scan.Template, "saved", lambda self, *block: 0)
+    assert license_scan.scan(text, templates) == []
+
+
 def test_quotation_threads(spark):
     # messages made up for this test
     messages = [(1, 0, "a", "First thing\nSecond thing"), (1, 1, "b", "> first  THING\nYes"), (1, 2, "c", "> Second thing\nNo"),
