@@ -195,11 +195,18 @@ def missing_days(usd: DataFrame) -> DataFrame:
     return all_days.join(days, ["currency", "day"], "left_anti")
 
 
+def with_deviation(usd: DataFrame, half_window_seconds: int = WEEK_SECONDS) -> DataFrame:
+    """Add each rate's ``median_rate``, that of its currency within a week either side, and its ``deviation`` from it."""
+    w = Window.partitionBy("currency").orderBy(F.unix_seconds("snapshot_ts")).rangeBetween(-half_window_seconds, half_window_seconds)
+    rows = usd.withColumn("median_rate", F.percentile(F.col("rate"), F.lit(0.5)).over(w))
+    return rows.withColumn("deviation", F.try_divide("rate", "median_rate") - 1)
+
+
+def is_outlier(threshold: float = 0.05):
+    return F.abs("deviation") > threshold
+
+
 def outliers(usd: DataFrame, threshold: float = 0.05, half_window_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Rates that stray more than ``threshold`` from the currency's median within a week either side."""
-    rows = usd.select("currency", "snapshot_ts", "rate", F.unix_seconds("snapshot_ts").alias("sec"))
-    w = Window.partitionBy("currency").orderBy("sec").rangeBetween(-half_window_seconds, half_window_seconds)
-    rows = rows.withColumn("median_rate", F.percentile(F.col("rate"), F.lit(0.5)).over(w))
-    deviation = F.col("rate") / F.col("median_rate") - 1
-    return rows.select("currency", "snapshot_ts", "rate", "median_rate", deviation.alias("deviation")).where(
-        F.abs(F.col("deviation")) > threshold)
+    return with_deviation(usd, half_window_seconds).where(is_outlier(threshold)).select(
+        "currency", "snapshot_ts", "rate", "median_rate", "deviation")

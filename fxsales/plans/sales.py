@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsales.operators import basket, customers, forecast, fulfilment, hierarchy, order_lines as ol, receivables as rc
-from fxsales.operators import recommendations, sales_reports as sr, sketches
+from fxsales.operators import basket, customers, forecast, fulfilment, hierarchy, order_lines as ol, price_lists, profit
+from fxsales.operators import receivables as rc, recommendations, restatements, sales_reports as sr, sketches
 from fxsales.operators import rate_history as rh
 from fxsales.operators.order_lines import ORDER_LINE_COLUMNS
 from fxsales.plans import rates as rate_plans
@@ -247,9 +247,45 @@ def reconcile_payments(orders: DataFrame, payments: DataFrame, unmatched_path: s
     return rc.receivables(orders, payments, newest)
 
 
+def _orders_and_payments(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """What every order is billed, and all payments in USD, both stored."""
+    orders = rc.billed_orders(current(spark, folder, "customerNumber", "orderDateId", "quantityOrdered", "priceEach", "status"))
+    payments = rh.convert_payments(tables.read_table(spark, folder, tables.PAYMENTS), rate_plans._usd(spark, folder), "orderNumber")
+    return storage.materialize(orders, run, "orders"), storage.materialize(payments, run, "payments")
+
+
 def order_receivables(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile all payments with the current orders."""
     run = storage.new_run_folder(spark, "receivables")
-    orders = rc.billed_orders(current(spark, folder, "customerNumber", "orderDateId", "quantityOrdered", "priceEach", "status"))
-    payments = rh.convert_payments(tables.read_table(spark, folder, tables.PAYMENTS), rate_plans._usd(spark, folder), "orderNumber")
-    return reconcile_payments(storage.materialize(orders, run, "orders"), storage.materialize(payments, run, "payments"), f"{run}/unmatched")
+    return reconcile_payments(*_orders_and_payments(spark, folder, run), f"{run}/unmatched")
+
+
+def suggest_orders(orders: DataFrame, payments: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
+    """Store under ``path`` suggestions for stray payments, and apart from them the payments without one; returns the former."""
+    strays = rc.stray_payments(payments, orders)
+    found = storage.materialize(rc.suggested_orders(strays, payments, orders, calendar), path, "suggestions")
+    strays.join(found.select("payment_id").distinct(), "payment_id", "left_anti").write.mode("overwrite").parquet(f"{path}/unexplained")
+    return found
+
+
+def payment_order_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpaid orders that payments with an unknown order number were probably meant for."""
+    run = storage.new_run_folder(spark, "payment-suggestions")
+    return suggest_orders(*_orders_and_payments(spark, folder, run), tables.calendar_days(spark, folder), run)
+
+
+def profit_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product line's yearly change of gross profit by volume, price and product mix."""
+    lines = current(spark, folder, "productCode", "orderDateId", "quantityOrdered", "priceEach")
+    return profit.profit_bridge(lines, tables.products(spark, folder), tables.calendar_days(spark, folder))
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales as they were known at the end of each month."""
+    return restatements.restatements(tables.order_lines(spark, folder), tables.calendar_days(spark, folder))
+
+
+def product_price_lists(spark: SparkSession, folder: str, threshold: float = 0.05) -> DataFrame:
+    """Catalogue prices in the watchlist currencies, list by list."""
+    lists = price_lists.list_rates(rate_plans._usd(spark, folder), threshold)
+    return price_lists.price_lists(tables.products(spark, folder), lists)
