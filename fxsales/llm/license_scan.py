@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from fxsales.llm.corpus import documents
 from fxsales.llm.license_notices import NOTICES
 
-CUES = re.compile(r"licen[sc]e|permission|redistribut|released under|unencumbered", re.IGNORECASE)
+CUE_TEXTS = ["license", "licence", "permission", "redistribut", "released under", "unencumbered"]
+CUES = re.compile("|".join(CUE_TEXTS), re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.\-/]\w+)*")
-LEVEL = 19
+LEVEL = 9
 LEAST_SAVING = 0.5
 """Templates that save less of a block than this share of their own size are not compared by words."""
 LIKE_SAVING = 0.8
@@ -91,9 +92,10 @@ def templates_of(notices: dict[str, list[str]]) -> list[Template]:
 
 def scan(text: str | None, templates: list[Template]) -> list[tuple]:
     """The notices of one text, by line: the template that fits best, its saving and the exact differences."""
-    cues = [m.start() for m in CUES.finditer(text or "")]
-    if not cues:
+    lowered = (text or "").lower()
+    if not any(cue in lowered for cue in CUE_TEXTS):  # much faster than the pattern
         return []
+    cues = [m.start() for m in CUES.finditer(text)]
     spans = [m.span() for m in WORD.finditer(text)]
     words = [text[start:end].lower() for start, end in spans]
     ends = [end for _, end in spans]
