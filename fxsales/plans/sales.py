@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsales.operators import basket, customers, forecast, fulfilment, hierarchy, order_lines as ol, price_lists, profit
+from fxsales.operators import basket, churn, customers, forecast, fulfilment, hierarchy, order_lines as ol, price_lists, profit
 from fxsales.operators import receivables as rc, recommendations, restatements, sales_reports as sr, sketches
 from fxsales.operators import rate_history as rh
 from fxsales.operators.order_lines import ORDER_LINE_COLUMNS
@@ -289,3 +289,29 @@ def product_price_lists(spark: SparkSession, folder: str, threshold: float = 0.0
     """Catalogue prices in the watchlist currencies, list by list."""
     lists = price_lists.list_rates(rate_plans._usd(spark, folder), threshold)
     return price_lists.price_lists(tables.products(spark, folder), lists)
+
+
+def churn_risk(orders: DataFrame, path: str) -> DataFrame:
+    """Each customer's probability to order nothing in the next 90 days, from stored ``orders``.
+
+    Replaces what ``path`` holds: ``model`` has the fitted terms, and ``backtest`` how a model
+    fitted 90 days earlier foretold the latest 90 days, as the customers it knew, those
+    lost, the number it expected, and its mean squared error.
+    """
+    spark, last_day = orders.sparkSession, orders.agg(F.max("orderDateId")).first()[0] or 0
+    before = churn.measures(orders, last_day - churn.HORIZON)
+    terms = churn.fit(before)
+    rows = [(name, terms and terms[name]) for name in ("intercept", *churn.FEATURES)]
+    spark.createDataFrame(rows, "term string, estimate double").coalesce(1).write.mode("overwrite").parquet(f"{path}/model")
+    earlier = churn.fit(churn.measures(orders, last_day - 2 * churn.HORIZON))
+    lost, foretold = F.col("lost").cast("double"), F.col("lost_probability")
+    churn.with_probability(before, earlier).agg(
+        F.count("*").alias("n_customers"), F.count_if("lost").alias("n_lost"), F.sum(foretold).alias("n_expected"),
+        F.avg((lost - foretold) ** 2).alias("mean_squared_error")).write.mode("overwrite").parquet(f"{path}/backtest")
+    return churn.with_probability(churn.measures(orders, last_day), terms).drop("lost")
+
+
+def customer_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    run = storage.new_run_folder(spark, "churn-risk")
+    orders = ol.order_totals(current(spark, folder, "customerNumber", "orderDateId", "quantityOrdered", "priceEach"))
+    return churn_risk(storage.materialize(orders.select("customerNumber", "orderDateId"), run, "orders"), run)
