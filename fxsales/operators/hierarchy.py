@@ -1,7 +1,7 @@
 """Revenue roll-up along the sales reporting tree.
 
-The ancestor pairs (employee, ancestor) are found by repeated joins with the
-``reportsTo`` edges, one level per step, until no pair is added. Revenue is
+The ancestor pairs (employee, ancestor) are found by joining the pairs found so far,
+which doubles the number of levels they span at every step, until no pair is added. Revenue is
 first aggregated to one row per employee and then joined to the pairs, so the
 fact table is read once and never joined to the tree.
 """
@@ -22,30 +22,23 @@ class CycleError(ValueError):
 def ancestor_pairs(employees: DataFrame, work_folder: str) -> DataFrame:
     """All (employeeNumber, ancestor) pairs, following reportsTo while it names an employee.
 
-    Each step is written to ``work_folder`` to cut lineage. An employee that
-    becomes its own ancestor means a cycle and raises :class:`CycleError`.
+    Each step writes only its new pairs to ``work_folder``, which also cuts lineage. An employee
+    that becomes its own ancestor means a cycle and raises :class:`CycleError`.
     """
-    ids = employees.select("employeeNumber").distinct()
-    edges = (employees.select("employeeNumber", F.col("reportsTo").alias("ancestor"))
-             .where(F.col("ancestor").isNotNull())
-             .join(ids.select(F.col("employeeNumber").alias("ancestor")), "ancestor", "left_semi")
-             .select("employeeNumber", "ancestor"))
-    edges = storage.materialize(edges, work_folder, "edges")
-    frontier = edges
-    pairs = edges
-    step = 0
-    while True:
-        if frontier.where(F.col("employeeNumber") == F.col("ancestor")).limit(1).count() > 0:
+    ids = employees.select(F.col("employeeNumber").alias("ancestor")).distinct()
+    edges = employees.select("employeeNumber", F.col("reportsTo").alias("ancestor"), F.lit(1).alias("levels"))
+    new = storage.materialize(edges.join(ids, "ancestor", "left_semi"), work_folder, "pairs-1")
+    pairs, span = new.limit(0), 1
+    while not new.isEmpty():
+        if not new.where("employeeNumber = ancestor").isEmpty():
             raise CycleError("the reporting tree has a cycle")
-        step += 1
-        nxt = (frontier.join(edges.select(F.col("employeeNumber").alias("ancestor"),
-                                          F.col("ancestor").alias("next")), "ancestor")
-               .select("employeeNumber", F.col("next").alias("ancestor")))
-        nxt = storage.materialize(nxt, work_folder, f"frontier-{step}")
-        if nxt.limit(1).count() == 0:
-            return pairs
-        pairs = storage.materialize(pairs.unionByName(nxt), work_folder, f"pairs-{step}")
-        frontier = nxt
+        pairs = pairs.unionByName(new)
+        above = pairs.select(F.col("employeeNumber").alias("ancestor"), F.col("ancestor").alias("next"), F.col("levels").alias("more"))
+        further = new.where(F.col("levels") == span).join(above, "ancestor").select(
+            "employeeNumber", F.col("next").alias("ancestor"), (F.col("levels") + F.col("more")).alias("levels"))
+        span *= 2
+        new = storage.materialize(further, work_folder, f"pairs-{span}")
+    return pairs.select("employeeNumber", "ancestor")
 
 
 def rollup(current: DataFrame, employees: DataFrame, work_folder: str) -> DataFrame:
