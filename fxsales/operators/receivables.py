@@ -72,7 +72,7 @@ def suggested_orders(strays: DataFrame, payments: DataFrame, orders: DataFrame,
               .select("currency", "ordered", "open_value", "orderNumber", F.row_number().over(alike).alias("place")).where(F.col("place") <= most))
 
     def step(value: str):
-        return F.floor(F.log(value) / -math.log(1 - tolerance))
+        return F.floor(F.log(value) / (-1.001 * math.log(1 - tolerance)))  # a little wider, as logarithms are rounded
 
     wanted = strays.select("payment_id", "currency", "amount_usd", utc_day("paid_at").alias("paid_day"),
                            F.explode(F.sequence(step("amount_usd") - 1, step("amount_usd") + 1)).alias("step"))
