@@ -11,18 +11,15 @@ from fxsales.operators import rate_payloads as rp
 from fxsales.sources import storage
 from fxsales.sources.bucketed import BucketedTable
 from fxsales.streaming import sinks
+from fxsales.streaming.sources import BACKLOG_BATCH, parquet_stream
 
 PAYLOAD_SCHEMA = "payload_id bigint, received_at timestamp, http_status int, body string"
 
 
-def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed rate responses (Parquet files) as a stream, a bounded number of files per batch.
-
-    ``source`` is a folder of files or a pattern. A pattern also reads a table
-    that is stored as a single file, which a plain path of a stream cannot.
-    """
-    return (spark.readStream.schema(PAYLOAD_SCHEMA).format("parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger).load(source))
+def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
+                   max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Landed rate responses as a stream; see :func:`parquet_stream` for the source and the bounds of a batch."""
+    return parquet_stream(spark, source, PAYLOAD_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def unique_payloads(stream: DataFrame) -> DataFrame:
@@ -117,26 +114,28 @@ def _run_folder(spark: SparkSession, label: str) -> str:
     return storage.new_run_folder(spark, label)
 
 
+def _payload_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return payload_stream(spark, f"{folder}/rate_payload[s].parquet", max_bytes_per_trigger=BACKLOG_BATCH)
+
+
 def rates_stream_ingest(spark: SparkSession, folder: str, restarts: int = 1) -> DataFrame:
     """Stream ``rate_payloads`` into the rate table; run again from the checkpoint; read the table."""
     run = _run_folder(spark, "rates-stream")
     for _ in range(restarts + 1):
-        ingest_stream(payload_stream(spark, f"{folder}/rate_payload[s].parquet"), run, f"{run}/_checkpoint")
+        ingest_stream(_payload_backlog(spark, folder), run, f"{run}/_checkpoint")
     return sinks.read_table(spark, f"{run}/rates").select(*rp.RATE_ROW_COLUMNS)
 
 
 def rates_stream_dedup(spark: SparkSession, folder: str, restarts: int = 1) -> DataFrame:
     run = _run_folder(spark, "rates-stream-dedup")
     for _ in range(restarts + 1):
-        dedup_stream(payload_stream(spark, f"{folder}/rate_payload[s].parquet"), f"{run}/payloads",
-                     f"{run}/_checkpoint")
+        dedup_stream(_payload_backlog(spark, folder), f"{run}/payloads", f"{run}/_checkpoint")
     return sinks.read_table(spark, f"{run}/payloads").select("payload_id", "received_at", "http_status", "body")
 
 
 def rates_stream_hourly_mean(spark: SparkSession, folder: str) -> DataFrame:
     run = _run_folder(spark, "rates-stream-hourly")
-    hourly_stats_stream(payload_stream(spark, f"{folder}/rate_payload[s].parquet"), f"{run}/changes",
-                        f"{run}/_checkpoint")
+    hourly_stats_stream(_payload_backlog(spark, folder), f"{run}/changes", f"{run}/_checkpoint")
     changes = sinks.read_table(spark, f"{run}/changes")
     return sinks.latest_versions(changes, ["currency", "window_start"], ["n", "mean_rate", "min_rate", "max_rate"])
 
@@ -145,5 +144,5 @@ def rates_stream_alerts(spark: SparkSession, folder: str, restarts: int = 1) ->
     """Stream the responses, run again from the checkpoint, and read the alerts."""
     run = _run_folder(spark, "rates-alerts-table")
     for _ in range(restarts + 1):
-        alert_stream(payload_stream(spark, f"{folder}/rate_payload[s].parquet"), f"{run}/steps", f"{run}/_checkpoint")
+        alert_stream(_payload_backlog(spark, folder), f"{run}/steps", f"{run}/_checkpoint")
     return read_alerts(spark, f"{run}/steps")

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 import pyarrow.parquet as pq
 
 from fxsales.plans import rates
@@ -105,3 +106,16 @@ def test_hourly_stream_with_a_lateness_bound_still_counts_bounded_late_rows(spar
                                 ["n", "mean_rate", "min_rate", "max_rate"])
     expected = rates.rates_stream_hourly_mean_batch(spark, tables_dir)
     assert got.count() == expected.count()
+
+
+@pytest.mark.parametrize("query, table", [
+    (rate_streams.rates_stream_hourly_mean, "rate_payloads"),
+])
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, small_tables_dir, tmp_path, monkeypatch, query, table):
+    folder = tmp_path / "tables" / f"{table}.parquet"
+    folder.mkdir(parents=True)
+    for i, part in enumerate(_slices(f"{small_tables_dir}/{table}.parquet", 4)):
+        _land(str(folder), f"part-{i}.parquet", part)
+    monkeypatch.setattr(storage, "new_run_folder", lambda spark, label: f"{tmp_path}/{label}")
+    assert query(spark, str(folder.parent)).count() > 0
+    assert len(list(tmp_path.glob("*/_checkpoint/commits/[0-9]*"))) == 1
