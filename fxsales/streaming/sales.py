@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from fxsales.functions.columns import line_revenue
 from fxsales.sources import storage
 from fxsales.streaming import sinks
+from fxsales.streaming.sources import BACKLOG_BATCH, parquet_stream
 
 ORDER_LINE_SCHEMA = ("orderNumber bigint, orderLineNumber int, productCode string, customerNumber bigint, "
                      "employeeNumber bigint, officeCode int, orderDateId int, requiredDateId int, shippedDateId int, "
                      "quantityOrdered int, priceEach double, status string, source_file string, landed_at timestamp")
 
 
-def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed order lines (Parquet files) as a stream; ``source`` is a folder of files or a pattern."""
-    return (spark.readStream.schema(ORDER_LINE_SCHEMA).format("parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger).load(source))
+def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Landed order lines as a stream; see :func:`parquet_stream` for the source and the bounds of a batch."""
+    return parquet_stream(spark, source, ORDER_LINE_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def status_windows(stream: DataFrame, hours: int = 6, max_lateness: str | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def status_windows_stream(stream: DataFrame, changes_path: str, checkpoint: str,
 
 def sales_stream_status_windows(spark: SparkSession, folder: str) -> DataFrame:
     run = storage.new_run_folder(spark, "sales-stream-windows")
-    status_windows_stream(order_line_stream(spark, f"{folder}/order_line[s].parquet"), f"{run}/changes",
-                          f"{run}/_checkpoint")
+    lines = order_line_stream(spark, f"{folder}/order_line[s].parquet", max_bytes_per_trigger=BACKLOG_BATCH)
+    status_windows_stream(lines, f"{run}/changes", f"{run}/_checkpoint")
     changes = sinks.read_table(spark, f"{run}/changes")
     return sinks.latest_versions(changes, ["window_start", "status"], ["n_lines", "revenue"])
