@@ -113,6 +113,7 @@ def test_hourly_stream_with_a_lateness_bound_still_counts_bounded_late_rows(spar
     (sales_streams.sales_stream_status_windows, "order_lines"),
     (rate_streams.rates_stream_ingest, "rate_payloads"),
     (rate_streams.rates_stream_dedup, "rate_payloads"),
+    (rate_streams.rates_stream_alerts, "rate_payloads"),
 ])
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, small_tables_dir, tmp_path, monkeypatch, query, table):
     folder = tmp_path / "tables" / f"{table}.parquet"
