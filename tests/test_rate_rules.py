@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fxsales.functions import json_body
 from fxsales.functions.json_body import decode_one
 from fxsales.operators import rate_payloads as rp
 from fxsales.plans.rates import overwrite_rate_dataset
@@ -125,3 +127,11 @@ def test_ingest_options(spark):
     assert spark.read.parquet(f"{run}/rates").count() == 1
     ingest_rates(_payloads(spark, ['{"rates":{}}']), f"{run}/rates", f"{run}/rejected")
     assert spark.read.parquet(f"{run}/rates").count() == 0
+
+
+def test_bodies_of_a_large_batch_are_decoded_in_parts():
+    # bodies made up for the test
+    bodies = pd.Series([None, "", *(f'{{"note": "{"x" * 300_000}", "rates": {{"EUR": {i}}}}}' for i in range(12)), "{}"])
+    parts = list(json_body._decode_batches(iter([bodies, bodies[:0]])))
+    assert max(map(len, parts)) < 8
+    assert pd.concat(parts, ignore_index=True).equals(json_body._decode_batch(bodies))
