@@ -74,6 +74,9 @@ def with_typed_fields(rows: DataFrame) -> DataFrame:
     return rows.select("*", *typed, F.array_compact(F.array(*bad)).alias("bad_fields"))
 
 
+REJECTION_RULES = ["extra_fields", "missing_fields", "unparseable"]
+
+
 def parse_landed(lines: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Typed rows of all data lines with ``reason`` (null when the line loads).
 
@@ -150,19 +153,17 @@ def files_as_lines(files: DataFrame) -> DataFrame:
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per landed file: physical lines, data lines, loaded and rejected lines, and rejections per reason."""
     parsed = parse_landed(lines)
-    per_reason = (parsed.where(F.col("reason").isNotNull())
-                  .withColumn("rule", F.regexp_replace("reason", ":.*$", ""))
-                  .groupBy("file_name", "rule").agg(F.count("*").alias("n"))
-                  .groupBy("file_name").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("rule", "n"))))
-                                            .alias("rejected_by_reason")))
+    per_rule = F.array(*(F.struct(F.lit(rule).alias("rule"), F.count_if(F.startswith("reason", F.lit(rule))).alias("n"))
+                         for rule in REJECTION_RULES))
     data = parsed.groupBy("file_name").agg(
         F.count("*").alias("n_data_lines"),
         F.count_if(F.col("reason").isNull()).alias("n_loaded"),
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
-        F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_rejected_line"))
+        F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_rejected_line"),
+        F.map_from_entries(F.filter(per_rule, lambda e: e["n"] > 0)).alias("rejected_by_reason"))
     physical = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"),
                                               F.max("file_modified_at").alias("file_modified_at"))
-    out = physical.join(data, "file_name", "left").join(per_reason, "file_name", "left")
+    out = physical.join(data, "file_name", "left")
     return out.select("file_name", "file_modified_at", "n_lines",
                       F.coalesce("n_data_lines", F.lit(0)).alias("n_data_lines"),
                       F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"),

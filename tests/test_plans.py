@@ -79,3 +79,9 @@ def test_late_shipment_filter_reaches_the_scan(spark, tables_dir):
         df._jdf.queryExecution(), "formatted")
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", formatted).group(1)
     assert "IsNotNull(shippedDateId)" in pushed
+
+
+def test_file_audit_parses_each_line_once(spark, tables_dir):
+    plan = _plan(landing.landing_file_audit(spark, tables_dir))
+    # one scan parses the lines, the other counts them
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bline#", plan)) == 1
