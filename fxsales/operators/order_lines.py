@@ -44,12 +44,16 @@ def current_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFra
 
 
 def merge_current(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of landed lines into the stored current lines; a missing ``line_no`` is null."""
+    """Merge a batch of landed lines into the stored current lines; a missing ``line_no`` is null.
+
+    Rows are dealt out by ranges of orders, which also serves to pick the current versions.
+    So they move once, and successive orders stay together for the table that stores them.
+    """
     rows = batch if "line_no" in batch.columns else batch.withColumn("line_no", F.lit(None).cast("int"))
     rows = rows.select(*ORDER_LINE_COLUMNS, "line_no")
     if stored is not None:
         rows = stored.unionByName(rows)
-    return current_lines(rows)
+    return current_lines(rows.repartitionByRange("orderNumber"))
 
 
 def exact_repeats(lines: DataFrame) -> DataFrame:

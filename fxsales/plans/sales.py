@@ -11,7 +11,7 @@ from fxsales.operators import rate_history as rh
 from fxsales.operators.order_lines import ORDER_LINE_COLUMNS
 from fxsales.plans import rates as rate_plans
 from fxsales.sources import storage, tables
-from fxsales.sources.bucketed import BUCKETS, BucketedTable
+from fxsales.sources.bucketed import BucketedTable
 
 
 def current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -25,19 +25,24 @@ def _totals(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs that store tables
 
-def stored_lines(spark: SparkSession, root: str, buckets: int = BUCKETS) -> BucketedTable:
+# Only buckets with rows take up space, and the more there are, the fewer blocks of orders share one.
+ORDER_BUCKETS = 256
+ORDERS_PER_BLOCK = 1_000_000
+
+
+def stored_lines(spark: SparkSession, root: str, buckets: int = ORDER_BUCKETS) -> BucketedTable:
     """The table of current order lines at ``root``; ``buckets`` counts when it is made.
 
-    A thousand successive orders share a bucket: a night's deliveries are mostly new
-    orders and corrections of recent ones, so they change few buckets.
+    A million successive orders, about a hundred megabytes, share a bucket: a night's deliveries
+    are mostly new orders and corrections of recent ones, so they change few buckets.
     """
-    return BucketedTable(spark, root, F.floor(F.col("orderNumber") / 1000), buckets)
+    return BucketedTable(spark, root, F.floor(F.col("orderNumber") / ORDERS_PER_BLOCK), buckets)
 
 
-def merge_order_lines(spark: SparkSession, root: str, batch: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def merge_order_lines(spark: SparkSession, root: str, batch: DataFrame, buckets: int = ORDER_BUCKETS) -> DataFrame:
     """Merge a batch of landed lines into the stored current lines at ``root``; returns these."""
     table = stored_lines(spark, root, buckets)
-    table.merge(batch, ol.merge_current)
+    table.merge(batch, ol.merge_current, together=True)
     stored = table.read()
     return (batch.limit(0) if stored is None else stored).select(*ORDER_LINE_COLUMNS)
 

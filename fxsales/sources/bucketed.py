@@ -59,11 +59,14 @@ class BucketedTable:
             rows = rows.where(F.col("bucket").isin(buckets))
         return rows.drop("bucket", "slot")
 
-    def merge(self, batch: DataFrame, merged: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[int]:
+    def merge(self, batch: DataFrame, merged: Callable[[DataFrame | None, DataFrame], DataFrame],
+              together: bool = False) -> list[int]:
         """Change the buckets that ``batch`` has rows for to ``merged(their present rows, batch)``; returns the buckets.
 
         What ``merged`` returns must keep at least one row of each bucket of the batch.
-        The batch is read twice, so one that is costly to compute should be stored first.
+        ``together`` says that it leaves the rows of a bucket in few tasks, so that they are written
+        without being moved once more.
+        The batch is read more than once, so one that is costly to compute should be stored first.
         """
         number, slots = self._state()
         bucket = F.pmod(F.xxhash64(self.part), F.lit(len(slots))).cast("int")
@@ -73,7 +76,9 @@ class BucketedTable:
         new = "".join(str(int(s == "0")) if b in set(touched) else s for b, s in enumerate(slots))
         rows = merged(self.read(touched), batch).withColumn("bucket", bucket)
         rows = rows.withColumn("slot", F.substring(F.lit(new), F.col("bucket") + 1, F.lit(1)).cast("int"))
-        (rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if not together:
+            rows = rows.hint("rebalance", "bucket")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "slot").parquet(f"{self.root}/rows"))
         state = self.spark.createDataFrame([(number + 1, new)], "number long, slots string")
         state.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/state-{(number + 1) % 2}")

@@ -98,6 +98,27 @@ def test_untouched_buckets_keep_their_files(spark, tmp_path):
         assert {tuple(r) for r in table.read().collect()} == {(k, change if k == 5 else 0) for k in range(100)}
 
 
+def test_new_orders_leave_the_files_of_older_ones(spark, tmp_path):
+    lines = lambda first, day: spark.range(first, first + 5_000).selectExpr(
+        "id AS orderNumber", "1 AS orderLineNumber", "'K1' AS productCode", "5L AS customerNumber", "6L AS employeeNumber", "1 AS officeCode",
+        "100 AS orderDateId", "110 AS requiredDateId", "105 AS shippedDateId", "3 AS quantityOrdered", "9.5D AS priceEach",
+        "'Shipped' AS status", "'made_up.csv' AS source_file", f"timestamp'2024-01-0{day}' AS landed_at")
+    files = lambda: set(map(str, Path(tmp_path, "rows").rglob("*.parquet")))
+    sales.merge_order_lines(spark, str(tmp_path), lines(10_000, 1))
+    before = files()
+    assert sales.merge_order_lines(spark, str(tmp_path), lines(7_000_000, 2)).count() == 10_000
+    new = files() - before
+    assert before <= files() and len({f.split("bucket=")[1].split("/")[0] for f in new}) == 1
+    assert sum(spark.read.parquet(f).count() for f in new) == 5_000
+
+
+def test_merged_order_lines_move_once(spark, tables_dir):
+    lines = spark.read.parquet(f"{tables_dir}/order_lines.parquet")
+    stored = lines.withColumn("line_no", F.lit(None).cast("int"))
+    plan = sales.ol.merge_current(stored, lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "rangepartitioning(orderNumber" in plan
+
+
 def test_all_files_of_the_tables(spark, tables_dir):
     found = spark_frame(nightly_load.warehouse_nightly_load(spark, tables_dir))
     loaded = landing.sales_file_landing(spark, tables_dir)
