@@ -4,8 +4,8 @@ The model file is parsed and rebuilt as a tokenizer: its character normaliser,
 the mark that stands for a space, its scored pieces (a unigram model, or merges in
 the order of the pieces' scores) and the fallback to bytes. Batches are encoded by
 several threads. Where no piece goes on after a space, a word always gives the same
-tokens, so each distinct word of a batch is encoded once. It is also encoded by the
-``sentencepiece`` library, which shows whether both agree, and decoded again.
+tokens, so each distinct word of a batch is encoded once, in a line with others. It is also
+encoded by the ``sentencepiece`` library, which shows whether both agree, and decoded again.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ SPACE = "▁"
 THREADS = 2
 _BATCH = 1 << 18  # characters encoded at a time
 _WORDS = 1 << 11  # distinct words encoded at a time
+_LINE = 1 << 5  # words put together into one text to encode
 _KEPT = 1 << 18  # words whose tokens are kept for later batches
 
 
@@ -90,6 +91,7 @@ class _Encoder:
         rules = proto.normalizer_spec
         unchanged = rules.add_dummy_prefix and not rules.remove_extra_whitespaces and not rules.precompiled_charsmap
         self.by_word = unchanged and _words_stand_alone(proto)
+        self.starts_word = np.array([p.piece.startswith(SPACE) for p in proto.pieces])
         self.known: dict[str, bytes] = {}
         """The ids of words as 32-bit integers."""
         self.differing: set[str] = set()
@@ -103,12 +105,38 @@ class _Encoder:
             return []
         return re.findall(" *[^ ]+| +", f" {text}") if self.by_word and SPACE not in text else [f" {text}"]
 
+    def _both(self, bare: list[str]) -> tuple[list[list[int]], list[list[int]], list[str]]:
+        """The ids of each text, those that the ``sentencepiece`` library gives, and the text decoded again."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(bare, add_special_tokens=False)]
+        return ids, self.reference.encode(bare, num_threads=self.threads), self.tokenizer.decode_batch(ids)
+
+    def _learn_lines(self, words: list[str]) -> list[str]:
+        """Learn words of one space and other characters by lines of several; returns those of lines with any difference.
+
+        In such a line just the first token of each word starts with a space, which shows where its ids begin.
+        """
+        left = []
+        for at in range(0, len(words), _WORDS):
+            lines = [words[i:i + _LINE] for i in range(at, min(at + _WORDS, len(words)), _LINE)]
+            bare = ["".join(line)[1:] for line in lines]
+            for line, text, ids, right, decoded in zip(lines, bare, *self._both(bare)):
+                tokens = np.array(ids, dtype=np.int32)
+                starts = np.flatnonzero(self.starts_word[tokens])
+                if ids != right or decoded != text or len(starts) != len(line):
+                    left += line
+                    continue
+                found = tokens.tobytes()
+                self.known.update(zip(line, (found[a:b] for a, b in pairwise([*(starts * 4).tolist(), len(found)]))))
+        return left
+
     def _learn(self, words: list[str]) -> None:
+        if self.by_word:
+            plain = [w for w in words if len(w) > 1 and w.rfind(" ") == 0 and SPACE not in w]
+            words = [*set(words).difference(plain), *self._learn_lines(plain)]
         for at in range(0, len(words), _WORDS):
             part = words[at:at + _WORDS]
             bare = [w[1:] for w in part]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(bare, add_special_tokens=False)]
-            right, decoded = self.reference.encode(bare, num_threads=self.threads), self.tokenizer.decode_batch(ids)
+            ids, right, decoded = self._both(bare)
             self.known.update(zip(part, (array("i", i).tobytes() for i in ids)))
             if ids != right:
                 self.differing.update(w for w, i, r in zip(part, ids, right) if i != r)

@@ -61,3 +61,27 @@ def test_token_ids_equal_the_reference_library():
     assert [f["token_ids"] for f in found] == encoder.reference.encode(texts) and all(f["agrees"] for f in found)
     assert [f["n_tokens"] for f in found] == [len(f["token_ids"]) for f in found]
     assert [f["round_trip"] for f in found] == ["▁" not in t for t in texts]
+
+
+def test_words_are_encoded_in_lines_and_a_difference_marks_its_texts_only():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    model = sentencepiece_tokens.read_model()
+    encoder = sentencepiece_tokens._Encoder(sentencepiece_tokens.rebuild(model).to_str(), model, 1)
+    library, given = encoder.reference, []
+
+    class Differing:
+        """The reference library, made to give other ids for texts with one made-up word."""
+        piece_to_id = library.piece_to_id
+
+        def encode(self, texts, **options):
+            given.extend(texts)
+            return [[0] if "w77x" in t else ids for t, ids in zip(texts, library.encode(texts, **options))]
+
+    encoder.reference = Differing()
+    texts = [f"w{i}x and  w{i + 1}x" for i in range(1000)]
+    found = encoder.encode(texts).to_pylist()
+    assert [f["token_ids"] for f in found] == library.encode(texts) and all(f["round_trip"] for f in found)
+    assert [i for i, f in enumerate(found) if not f["agrees"]] == [76, 77]
+    assert encoder.differing == {" w77x", "  w77x", "w77x"} & encoder.known.keys()
+    assert len(given) < 1200
